@@ -93,6 +93,8 @@ AMOUNT_INT_DIGITS = 22
 PRICE_COLUMNS = ("open_price", "close_price", "high_price", "low_price")
 AMOUNT_COLUMNS = ("volume", "market_cap")
 MEASURES = ("open_price", "close_price", "high_price", "low_price", "volume", "market_cap")
+# The same measures in the order a candle lists its prices.
+MEASURES_FEED = ("open_price", "high_price", "low_price", "close_price", "volume", "market_cap")
 
 STORED = {"coins": COINS, "daily_prices": DAILY_PRICES, "market_events": MARKET_EVENTS}
 LANDED = {
