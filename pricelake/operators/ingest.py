@@ -91,8 +91,8 @@ def merge_price_feeds(ohlc: DataFrame, market: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_daily_prices(merged: DataFrame) -> DataFrame:
-    """One row per (coin_id, price_date): newest poll, then its first candle and pair.
+def dedupe_daily_prices(merged: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (coin_id, price_date, *by): newest poll, then its first candle and pair.
 
     "Newest" is the latest `fetched_at`, ties to the larger `poll_id`; within
     the poll the smallest candle_pos, market_pos, cap_pos win.  Expressed as
@@ -108,9 +108,9 @@ def dedupe_daily_prices(merged: DataFrame) -> DataFrame:
     )
     row = F.struct("poll_id", *schemas.MEASURES_FEED)
     return (
-        merged.groupBy("coin_id", "price_date")
+        merged.groupBy("coin_id", "price_date", *by)
         .agg(F.max_by(row, rank).alias("r"))
-        .select("coin_id", "price_date", *[F.col(f"r.{c}").alias(c) for c in ("poll_id", *schemas.MEASURES_FEED)])
+        .select("coin_id", "price_date", *by, *[F.col(f"r.{c}").alias(c) for c in ("poll_id", *schemas.MEASURES_FEED)])
     )
 
 
@@ -125,7 +125,7 @@ def _to_decimal(c: Column, dtype) -> tuple[Column, Column]:
     return value, finite & value.isNull()
 
 
-def conform_price_types(deduped: DataFrame) -> DataFrame:
+def conform_price_types(deduped: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cast feed rows to the stored decimal types, flagging values that do not fit."""
     cols, flags = [], []
     for name in schemas.PRICE_COLUMNS:
@@ -139,4 +139,4 @@ def conform_price_types(deduped: DataFrame) -> DataFrame:
     overflow = flags[0]
     for f in flags[1:]:
         overflow = overflow | f
-    return deduped.select("coin_id", "price_date", *cols, overflow.alias("overflow"))
+    return deduped.select("coin_id", "price_date", *keep, *cols, overflow.alias("overflow"))

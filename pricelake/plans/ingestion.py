@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelake.operators import ingest
+from pricelake.operators import constraints, ingest, listings, loading
 from pricelake.sources import responses, tables
 
 
@@ -28,3 +28,29 @@ def dedupe_daily_prices(spark: SparkSession, root: str) -> DataFrame:
 
 def conform_price_types(spark: SparkSession, root: str) -> DataFrame:
     return ingest.conform_price_types(dedupe_daily_prices(spark, root))
+
+
+def check_price_batch(spark: SparkSession, root: str) -> DataFrame:
+    return constraints.check_price_batch(
+        conform_price_types(spark, root), tables.daily_prices(spark, root), tables.coins(spark, root)
+    )
+
+
+def assign_price_ids(spark: SparkSession, root: str) -> DataFrame:
+    return loading.assign_price_ids(
+        conform_price_types(spark, root), tables.daily_prices(spark, root), tables.coins(spark, root)
+    )
+
+
+def audit_stored_constraints(spark: SparkSession, root: str) -> DataFrame:
+    return constraints.audit_stored_constraints(
+        tables.coins(spark, root), tables.daily_prices(spark, root), tables.market_events(spark, root)
+    )
+
+
+def check_coin_listings(spark: SparkSession, root: str) -> DataFrame:
+    return listings.check_coin_listings(tables.coin_listings(spark, root), tables.coins(spark, root))
+
+
+def check_event_listings(spark: SparkSession, root: str) -> DataFrame:
+    return listings.check_event_listings(tables.event_listings(spark, root))
