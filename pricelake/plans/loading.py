@@ -21,6 +21,7 @@ from pricelake.operators import ingest, listings, loading
 from pricelake.operators.constraints import check_price_batch
 from pricelake.sources import tables
 from pricelake.sources.store import Store
+from pricelake.workspace import scratch_dir
 
 
 @dataclass
@@ -110,11 +111,16 @@ def replay_price_loads(spark: SparkSession, landed_root: str, store_root: str) -
     merged = ingest.merge_price_feeds(ohlc, market).withColumn("load_day", utc_date_of(F.col("fetched_at")))
     days = ingest.conform_price_types(ingest.dedupe_daily_prices(merged, by=("load_day",)), keep=("load_day",))
     base = store.read("daily_prices")
-    changes = (
+    # Every day's changes follow from one pass; they are staged once,
+    # partitioned by day, so each day's commit reads only its own partition.
+    staged = scratch_dir(spark, "replay-changes")
+    (
         loading.replay_changes(days, base, store.read("coins"))
         .withColumn("version", F.unix_date("load_day").cast("long"))
-        .checkpoint()
+        .write.partitionBy("version")
+        .parquet(staged)
     )
+    changes = spark.read.parquet(staged)
     done = {r[0] for r in store.committed_versions().collect()}
     pending = [r[0] for r in changes.select("version").distinct().orderBy("version").collect() if r[0] not in done]
     for version in pending:
