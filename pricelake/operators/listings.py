@@ -20,6 +20,7 @@ from pricelake import schemas
 from pricelake.functions.dates import parse_iso_date
 from pricelake.operators.constraints import _row_rule_counts, _unpivot
 from pricelake.operators.ids import max_id, number_rows
+from pricelake.workspace import stage
 
 COIN_CHECK_COLUMNS = ["batch_id", "rule", "column_name", "coin_id", "n_rows"]
 EVENT_CHECK_COLUMNS = ["batch_id", "rule", "column_name", "n_rows"]
@@ -45,19 +46,19 @@ def _local_coin_violations(groups: DataFrame, coins: DataFrame) -> DataFrame:
     return rows.select(*COIN_CHECK_COLUMNS).unionByName(dup).unionByName(stored)
 
 
-def _decide_in_rounds(pairs: DataFrame, max_rounds: int) -> DataFrame:
+def _decide_in_rounds(pairs: DataFrame) -> DataFrame:
     """Accept/reject candidate batches whose ids also occur in other candidates.
 
     `pairs` holds distinct (batch_id, coin_id) of such batches.  A batch is
     rejected once an earlier batch sharing one of its ids is accepted, and
     accepted once every earlier batch sharing its ids is decided and none was
-    accepted.  Each round's decisions are checkpointed to cut the lineage.
+    accepted.  Every round decides at least the earliest undecided batch of
+    each chain of shared ids, so the loop ends; each round's decisions are
+    staged to cut the lineage.
     """
-    status = pairs.select("batch_id").distinct().withColumn("accepted", F.lit(None).cast("boolean")).checkpoint()
+    status = stage(pairs.select("batch_id").distinct().withColumn("accepted", F.lit(None).cast("boolean")), "status")
     earlier = Window.partitionBy("coin_id").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    for _ in range(max_rounds):
-        if status.where(F.col("accepted").isNull()).isEmpty():
-            break
+    while not status.where(F.col("accepted").isNull()).isEmpty():
         seen = pairs.join(status, "batch_id").select(
             "batch_id",
             F.max(F.col("accepted").cast("int")).over(earlier).alias("prior_accepted"),
@@ -67,23 +68,22 @@ def _decide_in_rounds(pairs: DataFrame, max_rounds: int) -> DataFrame:
             F.max(F.coalesce("prior_accepted", F.lit(0))).alias("a"),
             F.max(F.coalesce("prior_undecided", F.lit(0))).alias("u"),
         )
-        status = (
-            status.join(verdict, "batch_id", "left")
-            .select(
+        status = stage(
+            status.join(verdict, "batch_id", "left").select(
                 "batch_id",
                 F.when(F.col("accepted").isNotNull(), F.col("accepted"))
                 .when(F.col("a") == 1, F.lit(False))
                 .when(F.col("u") == 0, F.lit(True))
                 .alias("accepted"),
-            )
-            .checkpoint()
+            ),
+            "batch-status",
         )
     return status
 
 
-def coin_batch_decisions(listings: DataFrame, coins: DataFrame, max_rounds: int = 10_000) -> tuple[DataFrame, DataFrame]:
+def coin_batch_decisions(listings: DataFrame, coins: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(report, accepted): every rule broken per batch, and the accepted batch ids."""
-    groups = _coin_groups(listings).checkpoint()
+    groups = stage(_coin_groups(listings), "groups")
     local = _local_coin_violations(groups, coins)
     batches = groups.select("batch_id").distinct()
     candidates = batches.join(local.select("batch_id"), "batch_id", "left_anti")
@@ -92,7 +92,7 @@ def coin_batch_decisions(listings: DataFrame, coins: DataFrame, max_rounds: int
     shared_pairs = pairs.join(sharing, "coin_id", "left_semi")
     contested = shared_pairs.select("batch_id").distinct()
     free = candidates.join(contested, "batch_id", "left_anti")
-    decided = _decide_in_rounds(shared_pairs, max_rounds)
+    decided = _decide_in_rounds(shared_pairs)
     accepted = free.unionByName(decided.where(F.col("accepted")).select("batch_id"))
     # Each id is added by at most one accepted batch; later records of it clash.
     added_by = pairs.join(accepted, "batch_id", "left_semi").select("coin_id", F.col("batch_id").alias("added_in"))

@@ -21,7 +21,7 @@ from pricelake.operators import ingest, listings, loading
 from pricelake.operators.constraints import check_price_batch
 from pricelake.sources import tables
 from pricelake.sources.store import Store
-from pricelake.workspace import scratch_dir
+from pricelake.workspace import scratch_dir, stage
 
 
 @dataclass
@@ -63,12 +63,12 @@ def load_price_batch(spark: SparkSession, landed_root: str, store_root: str) ->
     store = Store(spark, store_root)
     ohlc, market = tables.ohlc_responses(spark, landed_root), tables.market_responses(spark, landed_root)
     skipped = ingest.failed_polls(ohlc, market)
-    batch = price_batch(spark, landed_root).checkpoint()
+    batch = stage(price_batch(spark, landed_root), "batch")
     prices, coins = store.prices(), store.read("coins")
-    violations = check_price_batch(batch, prices, coins).checkpoint()
+    violations = stage(check_price_batch(batch, prices, coins), "violations")
     if not violations.isEmpty():
         return LoadReport(accepted=False, violations=violations, skipped=skipped)
-    rows = loading.appended_prices(batch, prices).checkpoint()
+    rows = stage(loading.appended_prices(batch, prices), "rows")
     store.append("daily_prices", rows)
     return LoadReport(rows_written=rows.count(), violations=violations, skipped=skipped, inserted=rows.count())
 
@@ -83,9 +83,9 @@ def upsert_daily_prices(spark: SparkSession, landed_root: str, store_root: str)
     """
     store = Store(spark, store_root)
     ohlc, market = tables.ohlc_responses(spark, landed_root), tables.market_responses(spark, landed_root)
-    batch = price_batch(spark, landed_root).checkpoint()
+    batch = stage(price_batch(spark, landed_root), "batch")
     prices, coins = store.prices(), store.read("coins")
-    changes = loading.upsert_changes(batch, prices, coins).checkpoint()
+    changes = stage(loading.upsert_changes(batch, prices, coins), "changes")
     last = store.committed_versions().agg(F.max("version")).first()[0]
     store.append_price_changes(changes, (last or 0) + 1)
     counts = _counts(changes, "change")
@@ -141,8 +141,8 @@ def load_coin_listings(spark: SparkSession, listings_root: str, store_root: str)
     store = Store(spark, store_root)
     records = tables.coin_listings(spark, listings_root)
     report, accepted = listings.coin_batch_decisions(records, store.read("coins"))
-    report = report.checkpoint()
-    added = listings.accepted_coin_records(records, accepted).checkpoint()
+    report = stage(report, "report")
+    added = stage(listings.accepted_coin_records(records, accepted), "added")
     store.append("coins", added)
     return LoadReport(rows_written=added.count(), violations=report, per_batch=_counts(added, "batch_id"))
 
@@ -151,9 +151,9 @@ def load_event_listings(spark: SparkSession, listings_root: str, store_root: str
     """Parse dates and append every clean batch of event records with new ids."""
     store = Store(spark, store_root)
     records = tables.event_listings(spark, listings_root)
-    report = listings.check_event_listings(records).checkpoint()
-    accepted = listings.accepted_event_records(records).checkpoint()
-    added = listings.number_events(accepted, store.read("market_events")).checkpoint()
+    report = stage(listings.check_event_listings(records), "report")
+    accepted = stage(listings.accepted_event_records(records), "accepted")
+    added = stage(listings.number_events(accepted, store.read("market_events")), "added")
     store.append("market_events", added)
     return LoadReport(rows_written=added.count(), violations=report, per_batch=_counts(accepted, "batch_id"))
 

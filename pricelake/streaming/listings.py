@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pricelake import schemas
 from pricelake.operators import listings
 from pricelake.streaming.commits import EpochLog
+from pricelake.workspace import stage
 
 COIN_RECORD = "batch_id long, coin_id string, name string, symbol string, category string"
 EVENT_RECORD = "batch_id long, event_date string, event_name string, event_type string"
@@ -40,14 +41,14 @@ def _coin_step(spark: SparkSession, log: EpochLog, base: DataFrame, micro: DataF
     log.write("arrivals", micro, epoch, attempt)
     arrived = log.rows("arrivals", COIN_RECORD).drop("epoch").unionByName(micro)
     decided = log.rows("decisions", "batch_id long, accepted boolean").select("batch_id")
-    ready = _ready(arrived, decided, final).checkpoint()
+    ready = stage(_ready(arrived, decided, final), "ready")
     if not ready.isEmpty():
         records = arrived.join(ready, "batch_id", "left_semi")
         state = base.select(*schemas.COINS.fieldNames()).unionByName(
             log.rows("added", f"{COIN_ROW}, batch_id long").select(*schemas.COINS.fieldNames())
         )
         report, accepted = listings.coin_batch_decisions(records, state)
-        accepted = accepted.checkpoint()
+        accepted = stage(accepted, "accepted")
         log.write("decisions", ready.join(accepted.withColumn("accepted", F.lit(True)), "batch_id", "left").fillna(False, ["accepted"]), epoch, attempt)
         log.write("added", records.join(accepted, "batch_id", "left_semi").select(*schemas.COINS.fieldNames(), "batch_id"), epoch, attempt)
         log.write("violations", report, epoch, attempt)
@@ -91,16 +92,16 @@ def _event_step(spark: SparkSession, log: EpochLog, base: DataFrame, micro: Data
     log.write("arrivals", micro, epoch, attempt)
     arrived = log.rows("arrivals", EVENT_RECORD).drop("epoch").unionByName(micro)
     decided = log.rows("decisions", "batch_id long, accepted boolean").select("batch_id")
-    ready = _ready(arrived, decided, final).checkpoint()
+    ready = stage(_ready(arrived, decided, final), "ready")
     if not ready.isEmpty():
         records = arrived.join(ready, "batch_id", "left_semi")
-        report = listings.check_event_listings(records).checkpoint()
+        report = stage(listings.check_event_listings(records), "report")
         rejected = report.select("batch_id").distinct()
         state = base.select(*schemas.MARKET_EVENTS.fieldNames()).unionByName(
             log.rows("added", EVENT_ROW).select(*schemas.MARKET_EVENTS.fieldNames())
         )
         accepted = listings.accepted_event_records(records)
-        added = listings.number_events(accepted, state).checkpoint()
+        added = stage(listings.number_events(accepted, state), "added")
         log.write("decisions", ready.join(rejected.withColumn("accepted", F.lit(False)), "batch_id", "left").fillna(True, ["accepted"]), epoch, attempt)
         log.write("added", added, epoch, attempt)
         log.write("violations", report, epoch, attempt)

@@ -22,6 +22,7 @@ from pricelake import schemas
 from pricelake.operators import ingest, loading
 from pricelake.sources.store import Store
 from pricelake.streaming.commits import EpochLog
+from pricelake.workspace import stage
 
 LANDED = "kind string, poll_id long, coin_id string, requested_days int, fetched_at timestamp, status int, body string"
 WINNER = "coin_id string, price_date date, fetched_at timestamp, poll_id long"
@@ -36,9 +37,10 @@ def _price_step(spark: SparkSession, log: EpochLog, store: Store, micro: DataFra
     applied = log.rows("applied", "poll_id long").select("poll_id")
     ohlc = landed.where(F.col("kind") == "ohlc").drop("kind")
     market = landed.where(F.col("kind") == "market").drop("kind")
-    complete = (
-        ohlc.select("poll_id").distinct().join(market.select("poll_id"), "poll_id", "left_semi").join(applied, "poll_id", "left_anti")
-    ).checkpoint()
+    complete = stage(
+        ohlc.select("poll_id").distinct().join(market.select("poll_id"), "poll_id", "left_semi").join(applied, "poll_id", "left_anti"),
+        "complete-polls",
+    )
     if not complete.isEmpty():
         o = ohlc.join(complete, "poll_id", "left_semi")
         m = market.join(complete, "poll_id", "left_semi")
@@ -51,11 +53,11 @@ def _price_step(spark: SparkSession, log: EpochLog, store: Store, micro: DataFra
             .groupBy(*keys)
             .agg(F.max(F.struct("fetched_at", "poll_id")).alias("w"))
         )
-        newer = (
+        newer = stage(
             batch.join(winners, keys, "left")
             .where(F.col("w").isNull() | (F.struct("fetched_at", "poll_id") > F.col("w")))
-            .drop("w")
-            .checkpoint()
+            .drop("w"),
+            "newer-rows",
         )
         coins = store.read("coins")
         current = _current_prices(store, log)
