@@ -4,6 +4,10 @@ Rows are counted per group (an asset, a batch), the counts get running
 offsets over the small per-group table, and each row's id is
 `start + offset + row_number()` within its group.  Only the per-group table is
 ordered globally; the rows are numbered inside their own group partitions.
+
+A group may be cut further by a `split` value that never decreases along the
+row order (the year of a price date, say), so a very large group is numbered
+in several tasks instead of one; the ids are the same either way.
 """
 
 from __future__ import annotations
@@ -13,10 +17,21 @@ from pyspark.sql import functions as F
 
 
 def number_rows(
-    df: DataFrame, group: str | list[str], order: list[str | Column], start: Column | int, name: str
+    df: DataFrame,
+    group: str | list[str],
+    order: list[str | Column],
+    start: Column | int,
+    name: str,
+    split: Column | None = None,
 ) -> DataFrame:
-    """Add `name` = start + 1, start + 2, ... ordered by (*group, *order)."""
+    """Add `name` = start + 1, start + 2, ... ordered by (*group, *order).
+
+    `split`, if given, must not decrease along `order` within a group.
+    """
     group = [group] if isinstance(group, str) else list(group)
+    if split is not None:
+        df = df.withColumn("_split", split)
+        group = [*group, "_split"]
     counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(*group).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
@@ -26,7 +41,7 @@ def number_rows(
         df.withColumn("_rn", F.row_number().over(within))
         .join(offsets, group)
         .withColumn(name, (start_col + F.col("_offset") + F.col("_rn")).cast("long"))
-        .drop("_rn", "_offset")
+        .drop("_rn", "_offset", "_split")
     )
 
 

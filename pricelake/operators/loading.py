@@ -28,7 +28,9 @@ def insertable(batch: DataFrame, prices: DataFrame, coins: DataFrame) -> DataFra
 
 
 def number_prices(rows: DataFrame, prices: DataFrame) -> DataFrame:
-    return number_rows(rows, "coin_id", ["price_date"], max_id(prices, "price_id"), "price_id")
+    return number_rows(
+        rows, "coin_id", ["price_date"], max_id(prices, "price_id"), "price_id", split=F.year("price_date")
+    )
 
 
 def assign_price_ids(batch: DataFrame, prices: DataFrame, coins: DataFrame) -> DataFrame:
@@ -101,7 +103,12 @@ def replay_changes(day_batches: DataFrame, prices: DataFrame, coins: DataFrame)
     rows = good.join(first, keys).join(prices.select(*keys, "price_id"), keys, "left")
     is_insert = F.col("price_id").isNull() & (F.col("load_day") == F.col("first_day"))
     inserts = number_rows(
-        rows.where(is_insert).select(*keys, "load_day"), ["load_day", "coin_id"], ["price_date"], max_id(prices, "price_id"), "new_id"
+        rows.where(is_insert).select(*keys, "load_day"),
+        ["load_day", "coin_id"],
+        ["price_date"],
+        max_id(prices, "price_id"),
+        "new_id",
+        split=F.year("price_date"),
     ).select(*keys, "new_id")
     return (
         rows.join(inserts, keys, "left")
