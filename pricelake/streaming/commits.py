@@ -5,7 +5,8 @@ Every row a handler writes carries its micro-batch `epoch` and a fresh
 only after all its writes have committed.  Readers see only rows of committed
 attempts, the first one per epoch.  A micro-batch replayed after a stop is
 skipped when its epoch is already committed, and rows of an attempt that
-died part-way are never read.
+died part-way are never read.  Tables are partitioned by epoch, so a reader
+of one epoch's rows lists only that epoch's folder.
 """
 
 from __future__ import annotations
@@ -52,6 +53,7 @@ class EpochLog:
             df.withColumn("epoch", F.lit(epoch).cast("long"))
             .withColumn("attempt", F.lit(attempt))
             .write.mode("append")
+            .partitionBy("epoch")
             .parquet(self.path(name))
         )
 
@@ -67,4 +69,5 @@ class EpochLog:
             if schema is None:
                 raise ValueError(f"no rows written to {name} yet")
             return self.spark.createDataFrame([], f"{schema}, epoch long")
+        df = df.withColumn("epoch", F.col("epoch").cast("long"))
         return df.join(self.committed(), ["epoch", "attempt"], "left_semi").drop("attempt")

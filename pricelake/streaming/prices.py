@@ -1,8 +1,10 @@
 """Keep the stored prices current from the two landed response streams.
 
 Candle and market responses are read as two file streams, unioned into one
-micro-batch handler.  Landed rows are kept (per epoch) until both responses
-of a poll are in; each newly complete poll is then decoded, merged,
+micro-batch handler.  Landed rows of a poll are carried from micro-batch to
+micro-batch until both its responses are in, so each micro-batch reads only
+the open polls, not everything landed so far.  Each newly complete poll is
+then decoded, merged,
 de-duplicated and conformed like the batch load.  Per (coin_id, price_date)
 the store remembers the poll that last won the key (`fetched_at`, then
 `poll_id`), so a late-landed older poll never overwrites a newer one, and a
@@ -32,13 +34,15 @@ def _price_step(spark: SparkSession, log: EpochLog, store: Store, micro: DataFra
     if log.is_committed(epoch):
         return
     attempt = log.new_attempt()
-    log.write("landed", micro, epoch, attempt)
-    landed = log.rows("landed", LANDED).drop("epoch").unionByName(micro)
     applied = log.rows("applied", "poll_id long").select("poll_id")
+    # Landed rows of polls still open after the last committed micro-batch,
+    # plus this micro-batch; rows of polls already applied are repeats.
+    carried = log.rows("open", LANDED).where(F.col("epoch") == log.last_epoch()).drop("epoch")
+    landed = stage(carried.unionByName(micro).join(applied, "poll_id", "left_anti"), "landed")
     ohlc = landed.where(F.col("kind") == "ohlc").drop("kind")
     market = landed.where(F.col("kind") == "market").drop("kind")
     complete = stage(
-        ohlc.select("poll_id").distinct().join(market.select("poll_id"), "poll_id", "left_semi").join(applied, "poll_id", "left_anti"),
+        ohlc.select("poll_id").distinct().join(market.select("poll_id"), "poll_id", "left_semi"),
         "complete-polls",
     )
     if not complete.isEmpty():
@@ -79,6 +83,7 @@ def _price_step(spark: SparkSession, log: EpochLog, store: Store, micro: DataFra
         log.write("changes", out, epoch, attempt)
         log.write("winners", newer.select(*keys, "fetched_at", "poll_id"), epoch, attempt)
         log.write("applied", complete, epoch, attempt)
+    log.write("open", landed.join(complete, "poll_id", "left_anti"), epoch, attempt)
     log.commit(epoch, attempt)
 
 
