@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.numeric import round_double, share_pct
-from pricelake.functions.series import as_double, pct_change, pct_change_rounded, prev_close
+from pricelake.functions.series import as_double, over_series, pct_change, pct_change_rounded, prev_close
 from pricelake.operators.assets import with_assets
 
 LARGE_DROP_THRESHOLD = -5
@@ -18,7 +18,7 @@ WEEK_OFFSET = 7
 
 def with_returns(prices: DataFrame) -> DataFrame:
     """coin_id, price_date, close_price plus `prev_close` (previous row's close)."""
-    return prices.select("coin_id", "price_date", "close_price").withColumn("prev_close", prev_close())
+    return over_series(prices, prev_close().alias("prev_close"))
 
 
 def daily_returns(prices: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def monthly_avg_return(prices: DataFrame, coins: DataFrame) -> DataFrame:
 
 def week_over_week(prices: DataFrame, coins: DataFrame, offset: int = WEEK_OFFSET) -> DataFrame:
     """Every row with the close `offset` rows earlier and the percent change."""
-    rows = prices.select("coin_id", "price_date", "close_price").withColumn("earlier", prev_close(offset))
+    rows = over_series(prices, prev_close(offset).alias("earlier"))
     return (
         with_assets(rows, coins, "name")
         .orderBy(F.asc_nulls_last("coin_id"), F.asc_nulls_last("price_date"))

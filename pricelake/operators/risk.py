@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.numeric import round_double
-from pricelake.functions.series import as_double, pct_change, pct_change_rounded, prev_close, running_peak
+from pricelake.functions.series import as_double, over_series, pct_change, pct_change_rounded, prev_close, running_peak
 from pricelake.operators.assets import with_assets
 
 PERIODS_PER_YEAR = 365
@@ -41,8 +41,8 @@ def _sharpe_col(periods: int) -> Column:
 
 
 def _named_returns(prices: DataFrame, coins: DataFrame) -> DataFrame:
-    rets = prices.select("coin_id", "price_date", "close_price").select(
-        "coin_id", pct_change(F.col("close_price"), prev_close()).alias("ret")
+    rets = over_series(prices, prev_close().alias("prev")).select(
+        "coin_id", pct_change(F.col("close_price"), F.col("prev")).alias("ret")
     )
     return with_assets(rets.where(F.col("ret").isNotNull()), coins, "name")
 
@@ -71,7 +71,7 @@ def sharpe_ratio(prices: DataFrame, coins: DataFrame, periods: int = PERIODS_PER
 
 def drawdown_series(prices: DataFrame) -> DataFrame:
     """Every row with its series' running peak close and unrounded drawdown."""
-    rows = prices.select("coin_id", "price_date", "close_price").withColumn("running_peak", running_peak())
+    rows = over_series(prices, running_peak().alias("running_peak"))
     return rows.select(
         "coin_id",
         "price_date",
@@ -83,8 +83,8 @@ def drawdown_series(prices: DataFrame) -> DataFrame:
 
 def max_drawdown(prices: DataFrame, coins: DataFrame) -> DataFrame:
     """Per name: worst per-row drawdown from the running peak, rounded per row."""
-    rows = prices.select("coin_id", "price_date", "close_price").select(
-        "coin_id", pct_change_rounded(F.col("close_price"), running_peak(), 2).alias("dd")
+    rows = over_series(prices, running_peak().alias("peak")).select(
+        "coin_id", pct_change_rounded(F.col("close_price"), F.col("peak"), 2).alias("dd")
     )
     return (
         with_assets(rows, coins, "name")
@@ -100,10 +100,10 @@ def risk_report(prices: DataFrame, coins: DataFrame, periods: int = PERIODS_PER_
     One window pass yields both the previous close and the running peak, and
     one aggregation yields all four figures, instead of joining three results.
     """
-    rows = prices.select("coin_id", "price_date", "close_price").select(
+    rows = over_series(prices, prev_close().alias("prev"), running_peak().alias("peak")).select(
         "coin_id",
-        pct_change(F.col("close_price"), prev_close()).alias("ret"),
-        pct_change_rounded(F.col("close_price"), running_peak(), 2).alias("dd"),
+        pct_change(F.col("close_price"), F.col("prev")).alias("ret"),
+        pct_change_rounded(F.col("close_price"), F.col("peak"), 2).alias("dd"),
     )
     return (
         with_assets(rows, coins, "name")

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.numeric import exact_mean, round_double, share_pct
-from pricelake.functions.series import as_double, pct_change_rounded, prev_close
+from pricelake.functions.series import as_double, over_series, pct_change_rounded, prev_close
 from pricelake.operators.assets import with_assets
 from pricelake.operators.returns import LARGE_DROP_THRESHOLD
 
 
 def coin_scorecard(prices: DataFrame, coins: DataFrame, threshold: float = LARGE_DROP_THRESHOLD) -> DataFrame:
     """Coverage, mean close, best and worst day, up-day share and large-drop count per name."""
-    rows = prices.select("coin_id", "price_date", "close_price").withColumn("prev", prev_close())
+    rows = over_series(prices, prev_close().alias("prev"))
     rows = rows.select(
         "coin_id",
         "price_date",

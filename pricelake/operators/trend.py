@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.numeric import round_double
-from pricelake.functions.series import trailing
+from pricelake.functions.series import over_series, trailing
 from pricelake.operators.assets import with_assets
 
 FLAGSHIP = "velqora"
@@ -22,10 +22,8 @@ LONG_WINDOW = 30
 
 def _partial_means(prices: DataFrame, short: int, long: int) -> DataFrame:
     close = F.col("close_price")
-    return prices.select("coin_id", "price_date", "close_price").select(
-        "coin_id",
-        "price_date",
-        "close_price",
+    return over_series(
+        prices,
         round_double(F.avg(close).over(trailing(short)), 2).alias("ma_7day"),
         round_double(F.avg(close).over(trailing(long)), 2).alias("ma_30day"),
     )
@@ -59,7 +57,7 @@ def _strict_mean(n: int):
 
 def with_strict_means(history: DataFrame, short: int = SHORT_WINDOW, long: int = LONG_WINDOW) -> DataFrame:
     """Add `ma7`, `ma30`: means that exist only over a full window of non-NULL closes."""
-    return history.select("*", _strict_mean(short).alias("ma7"), _strict_mean(long).alias("ma30"))
+    return over_series(history, _strict_mean(short).alias("ma7"), _strict_mean(long).alias("ma30"))
 
 
 def price_history(prices: DataFrame, coins: DataFrame) -> DataFrame:
@@ -73,7 +71,7 @@ def price_history(prices: DataFrame, coins: DataFrame) -> DataFrame:
 
 def strict_moving_averages(prices: DataFrame, coins: DataFrame) -> DataFrame:
     """Price history plus strict trailing 7- and 30-row means."""
-    rows = with_strict_means(prices.select("coin_id", "price_date", "close_price"))
+    rows = with_strict_means(prices)
     return (
         with_assets(rows, coins, "name", "symbol")
         .select("coin_id", "price_date", "close_price", "name", "symbol", "ma7", "ma30")

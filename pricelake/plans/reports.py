@@ -2,13 +2,14 @@
 each to its own folder.
 
 Every analytical and dashboard dataset reads only `coin_id`, `price_date` and
-`close_price` of the prices, and most of them window over each asset's series.
-The jobs therefore project those three columns once, hash-partition them by
-`coin_id` and persist the result (memory, spilling to disk).  Each dataset's
-window then finds its input already clustered by asset and plans no exchange
-of its own; only the small per-name aggregates and the final sorts shuffle.
-A lost cached block is recomputed from the Parquet scan, so losing an
-executor costs time, not the run.
+`close_price` of the prices, and most of them window over each asset's
+series.  The jobs therefore build the segmented series (see
+`pricelake.functions.series`) once, hash-partition it by asset and segment
+and persist it (memory, spilling to disk); every windowed dataset then finds
+its input already clustered and plans no exchange of its own.  The other
+datasets read the persisted stored rows.  Only the small per-name aggregates
+and the final sorts shuffle.  A lost cached block is recomputed from the
+Parquet scan, so losing an executor costs time, not the run.
 
 Each dataset is written with Spark's commit protocol into a folder of its own
 under a new run folder, and the job returns a manifest read back from what
@@ -18,56 +19,67 @@ was written: one row per dataset with its folder and row count.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.functions.series import needs_segments, series
 from pricelake.operators import dashboard, events, returns, risk, summary, trend
 from pricelake.sources import tables
 from pricelake.workspace import scratch_dir
 
-Build = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
 
-# The fifteen analyses of the analysis report, each a function of
-# (prices, coins, events).
+@dataclass
+class Inputs:
+    """What the datasets read: the segmented series (`s`), the stored price
+    rows (`p`), the assets (`c`) and the events (`e`)."""
+
+    s: DataFrame
+    p: DataFrame
+    c: DataFrame
+    e: DataFrame
+
+
+Build = Callable[[Inputs], DataFrame]
+
+# The fifteen analyses of the analysis report.
 ANALYSES: dict[str, Build] = {
-    "coin_catalog": lambda p, c, e: summary.coin_catalog(c),
-    "data_coverage": lambda p, c, e: summary.data_coverage(p, c),
-    "latest_snapshot": lambda p, c, e: summary.latest_snapshot(p, c),
-    "price_summary": lambda p, c, e: summary.price_summary(p, c),
-    "best_worst_day": lambda p, c, e: returns.best_worst_day(p, c),
-    "up_down_days": lambda p, c, e: returns.up_down_days(p, c),
-    "large_drop_days": lambda p, c, e: returns.large_drop_days(p, c),
-    "monthly_avg_return": lambda p, c, e: returns.monthly_avg_return(p, c),
-    "volatility": lambda p, c, e: risk.volatility(p, c),
-    "sharpe_ratio": lambda p, c, e: risk.sharpe_ratio(p, c),
-    "max_drawdown": lambda p, c, e: risk.max_drawdown(p, c),
-    "moving_averages": lambda p, c, e: trend.moving_averages(p),
-    "week_over_week": lambda p, c, e: returns.week_over_week(p, c),
-    "event_window": lambda p, c, e: events.event_window(e, p),
-    "event_day_move": lambda p, c, e: events.event_day_move(e, p),
+    "coin_catalog": lambda i: summary.coin_catalog(i.c),
+    "data_coverage": lambda i: summary.data_coverage(i.p, i.c),
+    "latest_snapshot": lambda i: summary.latest_snapshot(i.p, i.c),
+    "price_summary": lambda i: summary.price_summary(i.p, i.c),
+    "best_worst_day": lambda i: returns.best_worst_day(i.s, i.c),
+    "up_down_days": lambda i: returns.up_down_days(i.s, i.c),
+    "large_drop_days": lambda i: returns.large_drop_days(i.s, i.c),
+    "monthly_avg_return": lambda i: returns.monthly_avg_return(i.s, i.c),
+    "volatility": lambda i: risk.volatility(i.s, i.c),
+    "sharpe_ratio": lambda i: risk.sharpe_ratio(i.s, i.c),
+    "max_drawdown": lambda i: risk.max_drawdown(i.s, i.c),
+    "moving_averages": lambda i: trend.moving_averages(i.s),
+    "week_over_week": lambda i: returns.week_over_week(i.s, i.c),
+    "event_window": lambda i: events.event_window(i.e, i.p),
+    "event_day_move": lambda i: events.event_day_move(i.e, i.p),
 }
 
-
 # The dashboard's datasets for all assets.
 DASHBOARD: dict[str, Build] = {
-    "price_history": lambda p, c, e: trend.price_history(p, c),
-    "strict_moving_averages": lambda p, c, e: trend.strict_moving_averages(p, c),
-    "latest_change": lambda p, c, e: dashboard.latest_change(p, c),
-    "quote_summary": lambda p, c, e: dashboard.quote_summary(p, c),
-    "event_listing": lambda p, c, e: events.event_listing(e),
+    "price_history": lambda i: trend.price_history(i.p, i.c),
+    "strict_moving_averages": lambda i: trend.strict_moving_averages(i.s, i.c),
+    "latest_change": lambda i: dashboard.latest_change(i.p, i.c),
+    "quote_summary": lambda i: dashboard.quote_summary(i.p, i.c),
+    "event_listing": lambda i: events.event_listing(i.e),
 }
 
 
 def clustered_series(prices: DataFrame) -> DataFrame:
-    """The close series of every asset, hash-partitioned by `coin_id` and
-    persisted, for several per-asset windows to share one exchange."""
-    return (
-        prices.select("coin_id", "price_date", "close_price")
-        .repartition("coin_id")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    """The segmented close series of every asset, hash-partitioned by asset
+    (and segment, when series are cut) and persisted, for several windows to
+    share one exchange."""
+    segmented = needs_segments(prices)
+    keys = ["coin_id", "_seg"] if segmented else ["coin_id"]
+    return series(prices, segmented=segmented).repartition(*keys).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def manifest(spark: SparkSession, written: dict[str, str]) -> DataFrame:
@@ -89,20 +101,20 @@ def write_datasets(
 ) -> dict[str, str]:
     """Compute each dataset over the tables under `root` and write it to
     `<out_dir>/<name>`; returns the written folders by name."""
-    series = clustered_series(tables.daily_prices(spark, root))
+    segmented = clustered_series(tables.daily_prices(spark, root))
     # Fill the cache first: only a materialized cache reports its hash
     # partitioning to the planner, which then drops each window's exchange.
-    series.count()
-    coins = tables.coins(spark, root)
-    market_events = tables.market_events(spark, root)
+    segmented.count()
+    stored = segmented.where(~F.col("_ctx")).select("coin_id", "price_date", "close_price")
+    inputs = Inputs(segmented, stored, tables.coins(spark, root), tables.market_events(spark, root))
     written = {}
     try:
         for name, build in builds.items():
             path = f"{out_dir.rstrip('/')}/{name}"
-            build(series, coins, market_events).write.mode("errorifexists").parquet(path)
+            build(inputs).write.mode("errorifexists").parquet(path)
             written[name] = path
     finally:
-        series.unpersist()
+        segmented.unpersist()
     return written
 
 

@@ -5,6 +5,7 @@ import os
 import pytest
 
 import compare
+from pricelake.functions import series
 from pricelake.operators import sql as reference_sql
 from pricelake.plans import analytics
 
@@ -13,7 +14,11 @@ NAMES = [n for n in reference_sql.available() if hasattr(analytics, n)]
 
 @pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_dir, odd_dir, name, tables):
+@pytest.mark.parametrize("segmented", [False, True], ids=["whole", "segmented"])
+def test_matches_reference_sql(spark, data_dir, odd_dir, name, tables, segmented, monkeypatch):
+    if segmented:
+        # Cut every series into yearly segments, as for very long series.
+        monkeypatch.setattr(series, "SEGMENT_ABOVE_ROWS", 0)
     root = f"{data_dir}/sf0.01" if tables == "sf0.01" else odd_dir
     if not os.path.isdir(root):
         pytest.skip(f"no {tables} tables")
