@@ -109,7 +109,11 @@ def replay_price_loads(spark: SparkSession, landed_root: str, store_root: str) -
     store = Store(spark, store_root)
     ohlc, market = tables.ohlc_responses(spark, landed_root), tables.market_responses(spark, landed_root)
     merged = ingest.merge_price_feeds(ohlc, market).withColumn("load_day", utc_date_of(F.col("fetched_at")))
-    days = ingest.conform_price_types(ingest.dedupe_daily_prices(merged, by=("load_day",)), keep=("load_day",))
+    # Staged once: the change pass below reads the day batches several times.
+    days = stage(
+        ingest.conform_price_types(ingest.dedupe_daily_prices(merged, by=("load_day",)), keep=("load_day",)),
+        "replay-days",
+    )
     base = store.read("daily_prices")
     # Every day's changes follow from one pass; they are staged once,
     # partitioned by day, so each day's commit reads only its own partition.
