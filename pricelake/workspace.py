@@ -8,6 +8,7 @@ folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         base = None
     base = base or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        # In local mode this machine is the whole cluster, so its own disk is
+        # the shared storage; a new folder is set only because none is.
+        base = tempfile.mkdtemp(prefix="pricelake-checkpoints-")
+        spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 
 
