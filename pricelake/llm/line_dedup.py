@@ -48,7 +48,9 @@ def halves(words: Column, n: Column) -> Column:
 def hashed_lines(docs: DataFrame) -> DataFrame:
     """One row for each line with a word: its place `at`, words, hashes `h1` and `h2`, and those of its halves."""
     lines = docs.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    cut = lines.select(F.struct("doc_id", "row", "line_no").alias("at"), words_of(F.col("line")).alias("words"))
+    # As the output of a generator, the words are split once and not for every use below.
+    once = F.explode(F.array(words_of(F.col("line"))))
+    cut = lines.select(F.struct("doc_id", "row", "line_no").alias("at"), once.alias("words"))
     n = F.size("words")
     return cut.filter(n > 0).select(
         "at",
