@@ -12,7 +12,8 @@ are made.  Only lines that share their first or last half with another line take
 edit in one half leaves the other as it is.
 
 Blank lines stay.  Lines of fewer than SHORTEST words are compared for equality only: one
-word is too much of them.  Null texts stay null.  Rows with equal id and text count as one.
+word is too much of them.  Null texts stay null, and rows without `doc_id` as they are.
+Rows with one `doc_id` must be copies of one document.
 Spark functions do all of the work.
 """
 
@@ -27,7 +28,7 @@ from pricelake.llm import texts
 from pricelake.workspace import stage
 
 SHORTEST = 8
-#: Size of the bitmap of shared halves, in 64-bit words: one megabyte.
+#: Size of the bitmaps of shared hashes, in 64-bit words: one megabyte.
 BITMAP_WORDS = 1 << 17
 
 
@@ -46,31 +47,29 @@ def halves(words: Column, n: Column) -> Column:
 
 
 def hashed_lines(docs: DataFrame) -> DataFrame:
-    """One row for each line with a word: its place `at`, words, hashes `h1` and `h2`, and those of its halves."""
-    lines = docs.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    # As the output of a generator, the words are split once and not for every use below.
-    once = F.explode(F.array(words_of(F.col("line"))))
-    cut = lines.select(F.struct("doc_id", "row", "line_no").alias("at"), once.alias("words"))
+    """One row for each line with a word: its place `at`, the `line`, hashes `h1` and `h2` of its words, and its halves."""
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    # Outputs of a generator are computed once and not for every use below.
+    once = lambda column: F.explode(F.array(column))
+    cut = lines.select(F.struct("doc_id", "line_no").alias("at"), "line", once(words_of(F.col("line"))).alias("words"))
     n = F.size("words")
     return cut.filter(n > 0).select(
         "at",
-        "words",
+        "line",
         F.xxhash64("words").alias("h1"),
         F.xxhash64(F.lit(1), "words").alias("h2"),
-        F.when(n >= SHORTEST, halves(F.col("words"), n)).alias("halves"),
+        once(F.when(n >= SHORTEST, halves(F.col("words"), n))).alias("halves"),
     )
 
 
-def shared_halves(lines: DataFrame) -> Column:
-    """A bitmap of fixed size with the halves that stand in two different lines or more.
+def bitmap(keys: DataFrame) -> Column:
+    """A bitmap of fixed size in which the given long `key`s are marked.
 
-    It only spares lines the search: a bit set by chance costs time and changes no result.
+    It only spares rows a shuffle: a bit set by chance costs time and changes no result.
     """
-    each = lines.select("h1", F.explode("halves").alias("half"))
-    shared = each.groupBy("half").agg(F.min("h1").alias("low"), F.max("h1").alias("high")).filter("low < high")
-    bit = F.pmod("half", F.lit(64 * BITMAP_WORDS))
-    bits = shared.select((bit / 64).cast("int").alias("id"), _shifted(F.lit(1), bit).alias("bits"))
-    empty = lines.sparkSession.range(BITMAP_WORDS).select(F.col("id").cast("int"), F.lit(0).cast("long").alias("bits"))
+    bit = F.pmod("key", F.lit(64 * BITMAP_WORDS))
+    bits = keys.select((bit / 64).cast("int").alias("id"), _shifted(F.lit(1), bit).alias("bits"))
+    empty = keys.sparkSession.range(BITMAP_WORDS).select(F.col("id").cast("int"), F.lit(0).cast("long").alias("bits"))
     words = bits.union(empty).groupBy("id").agg(F.bit_or("bits").alias("bits"))
     return words.agg(F.array_sort(F.collect_list(F.struct("id", "bits")))["bits"]).scalar()
 
@@ -79,29 +78,32 @@ def _shifted(value: Column, bit: Column) -> Column:
     return F.call_function("shiftleft", value.cast("long"), (bit % 64).cast("int"))
 
 
-def in_bitmap(half: Column, bitmap: Column) -> Column:
-    bit = F.pmod(half, F.lit(64 * BITMAP_WORDS))
-    return bitmap[(bit / 64).cast("int")].bitwiseAND(_shifted(F.lit(1), bit)) != 0
+def in_bitmap(key: Column, marked: Column) -> Column:
+    bit = F.pmod(key, F.lit(64 * BITMAP_WORDS))
+    return marked[(bit / 64).cast("int")].bitwiseAND(_shifted(F.lit(1), bit)) != 0
 
 
 def rests(lines: DataFrame) -> DataFrame:
-    """The deletion neighbourhood of lines (`line`, `words`): for each word the hash of the
-    others in their new places, and with `place` -1 the hash of the whole line."""
+    """The deletion neighbourhood of lines (`line`: its place and hashes, `words`).
+
+    For each word there is the hash `rest` of the others in their new places and of their
+    number, and with `place` -1 the same hash of the whole line.
+    """
     each = lines.select("line", F.size("words").alias("n"), F.posexplode("words").alias("place", "word"))
     here, moved = F.xxhash64("word", "place"), F.xxhash64("word", F.col("place") - 1)
+    each = each.select("line", "n", "place", here.alias("here"), moved.alias("moved"))
     by_line = Window.partitionBy("line")
     so_far = by_line.orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     hashed = each.withColumns(
         {
-            "here": here,
-            "before": F.bit_xor(here).over(so_far),
-            "moved_before": F.bit_xor(moved).over(so_far),
-            "all_moved": F.bit_xor(moved).over(by_line),
+            "before": F.bit_xor("here").over(so_far),
+            "moved_before": F.bit_xor("moved").over(so_far),
+            "all_moved": F.bit_xor("moved").over(by_line),
         }
     )
     rest = reduce(Column.bitwiseXOR, map(F.col, ("before", "here", "moved_before", "all_moved")))
-    without = F.struct(rest.alias("rest"), (F.col("n") - 1).alias("n"), "place")
-    whole = F.struct(F.col("before").alias("rest"), "n", F.lit(-1).alias("place"))
+    without = F.struct(F.xxhash64(rest, F.col("n") - 1).alias("rest"), "place")
+    whole = F.struct(F.xxhash64("before", "n").alias("rest"), F.lit(-1).alias("place"))
     kinds = F.when(F.col("place") == F.col("n") - 1, F.array(without, whole)).otherwise(F.array(without))
     return hashed.select("line", F.explode(kinds).alias("kind")).select("line", "kind.*")
 
@@ -116,19 +118,23 @@ def one_word_apart(a: Column, b: Column) -> Column:
 
 def near_copies(lines: DataFrame) -> DataFrame:
     """`h1`, `h2` of the lines that an earlier line resembles but for one word."""
-    bitmap = shared_halves(lines)
-    shared = [F.coalesce(in_bitmap(F.get("halves", F.lit(i)), bitmap), F.lit(False)) for i in range(4)]
+    by_half = lines.select("h1", F.explode("halves").alias("key")).groupBy("key")
+    halves_shared = by_half.agg(F.min("h1").alias("low"), F.max("h1").alias("high")).filter("low < high")
+    marked = bitmap(halves_shared)
+    shared = [F.coalesce(in_bitmap(F.get("halves", F.lit(i)), marked), F.lit(False)) for i in range(4)]
     maybe = lines.filter(reduce(Column.__or__, shared))
-    distinct = maybe.groupBy("h1", "h2").agg(F.min_by("words", "at").alias("words"), F.min("at").alias("at"))
-    line = F.struct("at", "h1", "h2").alias("line")
-    distinct = stage(distinct.select(line, "words"), "near-lines")
+    distinct = maybe.groupBy("h1", "h2").agg(F.min(F.struct("at", "line")).alias("first"))
+    line = F.struct("first.at", "h1", "h2").alias("line")
+    distinct = stage(distinct.select(line, F.col("first.line").alias("text")), "near-lines")
+    distinct = distinct.select("line", words_of(F.col("text")).alias("words"))
 
     around = stage(rests(distinct), "line-rests")
+    twice = around.groupBy(F.col("rest").alias("key")).count().filter("count > 1")
+    around = stage(around.filter(in_bitmap(F.col("rest"), bitmap(twice))), "shared-rests")
     parts = around.filter("place >= 0")
-    earliest = parts.groupBy("rest", "n", "place").agg(F.min("line").alias("other"), F.count("*").alias("lines"))
-    replaced = parts.join(earliest.filter("lines > 1"), ["rest", "n", "place"]).filter("other < line")
-    whole = around.filter("place < 0").select("rest", "n", F.col("line").alias("other"))
-    inserted = parts.join(whole, ["rest", "n"])
+    earliest = parts.groupBy("rest", "place").agg(F.min("line").alias("other"))
+    replaced = parts.join(earliest, ["rest", "place"]).filter("other < line")
+    inserted = parts.join(around.filter("place < 0").select("rest", F.col("line").alias("other")), "rest")
     pairs = replaced.select("line", "other").union(
         inserted.select(F.greatest("line", "other").alias("line"), F.least("line", "other").alias("other"))
     )
@@ -148,18 +154,16 @@ def without_lines(text: Column, gone: Column) -> Column:
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
     """`docs` with repeated lines taken out of `text`; the other columns stay as they are."""
-    own = "line_dedup_row"
-    docs = docs.withColumn(own, F.xxhash64("doc_id", "text"))
-    lines = hashed_lines(docs.select("doc_id", "text", F.col(own).alias("row")))
+    lines = hashed_lines(docs.select("doc_id", "text").filter("doc_id is not null"))
     hashes = stage(lines.select("at", "h1", "h2"), "line-hashes")
-    repeated = hashes.groupBy("h1", "h2").agg(F.min("at").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    copies = hashes.join(repeated, ["h1", "h2"]).filter("at > first").select("at")
-    near = hashes.join(near_copies(lines), ["h1", "h2"], "left_semi").select("at")
-    gone = copies.union(near).groupBy(F.col("at.row").alias(own)).agg(F.collect_set("at.line_no").alias("line_dedup_gone"))
-    found = docs.join(gone, own, "left")
+    repeated = hashes.groupBy("h1", "h2").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    copies = hashes.join(repeated.filter("first < last"), ["h1", "h2"]).filter("at > first").select("at.*")
+    near = hashes.join(near_copies(lines), ["h1", "h2"], "left_semi").select("at.*")
+    gone = copies.union(near).groupBy("doc_id").agg(F.collect_set("line_no").alias("line_dedup_gone"))
+    found = docs.join(gone, "doc_id", "left")
     text = F.when(F.col("line_dedup_gone").isNull(), F.col("text"))
     text = text.otherwise(without_lines(F.col("text"), F.col("line_dedup_gone")))
-    return found.withColumn("text", text).drop(own, "line_dedup_gone")
+    return found.withColumn("text", text).select(*docs.columns)
 
 
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
