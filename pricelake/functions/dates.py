@@ -29,5 +29,5 @@ def parse_iso_date(s: Column) -> Column:
     formats or surrounding spaces) gives NULL.  The time part is checked for
     shape and then ignored.
     """
-    shaped = s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2})?$")
+    shaped = s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2})?\z")
     return F.when(shaped, F.try_to_date(F.substring(s, 1, 10), "yyyy-MM-dd"))

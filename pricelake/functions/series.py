@@ -1,21 +1,9 @@
-"""Per-asset time-series expressions over segmented series.
+"""Per-asset time-series expressions over windows in date order.
 
-An asset's series is cut into segments, one per calendar year of
-`price_date`, and windows partition by (`coin_id`, segment) in date order.
-So no single task has to hold one asset's whole history, however long it is
-or however many rows one asset holds; every lag, running peak and trailing
-mean over one DataFrame still shares a single exchange and sort.
-
-Segments are only needed for long series: `series` first finds the longest
-series (one small aggregate) and, while it is at most `SEGMENT_ABOVE_ROWS`
-rows, windows each series whole as one segment.
-
-To stay exact across a segment's start, `series` adds before each segment
-the last `CONTEXT_ROWS` rows of the same asset preceding it (taken from the
-small table of each segment's last rows, so the look-back is bounded), and
-seeds the earliest of them with the highest close of every earlier segment.
-`over_series` evaluates window columns over those rows and keeps only the
-stored rows.  Any look-back up to `CONTEXT_ROWS` rows is therefore exact.
+Windows partition by `coin_id`; every lag, running peak and trailing mean over
+one DataFrame shares a single exchange and sort.  No series can grow hot: an
+asset has at most one row for each date, so even a century of prices is some
+36,000 small rows, whatever the number of assets.
 
 "Previous row" always means the previous stored row of the same asset,
 whatever the calendar gap; nothing here fills missing dates.
@@ -24,104 +12,16 @@ whatever the calendar gap; nothing here fills missing dates.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# The deepest look-back of any series column: the 30-row trailing means.
-CONTEXT_ROWS = 30
-# A series longer than this many rows is cut into yearly segments.
-SEGMENT_ABOVE_ROWS = 2_000_000
-
-
-def needs_segments(prices: DataFrame, segment_above: int | None = None) -> bool:
-    """Whether some asset's series is longer than `segment_above` rows
-    (default `SEGMENT_ABOVE_ROWS`); one small aggregate."""
-    limit = SEGMENT_ABOVE_ROWS if segment_above is None else segment_above
-    longest = prices.groupBy("coin_id").count().agg(F.max("count")).first()[0] or 0
-    return longest > limit
 
-
-def series(
-    prices: DataFrame, depth: int = CONTEXT_ROWS, segment_above: int | None = None, segmented: bool | None = None
-) -> DataFrame:
-    """coin_id, price_date, close_price in segments, with context rows.
-
-    Adds `_seg` (the segment), `_ctx` (true on context rows) and
-    `_peak_seed` (the highest earlier close, on one context row per
-    segment).  Without `segmented`, segments are used when `needs_segments`
-    says so.  A frame that already has `_ctx` is returned as it is.
-    """
-    if "_ctx" in prices.columns:
-        return prices
-    rows = prices.select("coin_id", "price_date", "close_price")
-    none = F.lit(None).cast(rows.schema["close_price"].dataType)
-    if segmented is None:
-        segmented = needs_segments(rows, segment_above)
-    if not segmented:
-        return rows.select("*", F.lit(0).alias("_seg"), F.lit(False).alias("_ctx"), none.alias("_peak_seed"))
-    rows = rows.withColumn("_seg", F.year("price_date"))
-    # Each segment's last rows: a group limit, cut before the shuffle.
-    newest_first = Window.partitionBy("coin_id", "_seg").orderBy(F.desc("price_date"))
-    tails = rows.withColumn("_rd", F.row_number().over(newest_first)).where(F.col("_rd") <= depth)
-    # One marker per segment, dated at its first row, with the highest close
-    # of all earlier segments.
-    earlier = Window.partitionBy("coin_id").orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
-    markers = (
-        rows.groupBy("coin_id", "_seg")
-        .agg(F.min("price_date").alias("price_date"), F.max("close_price").alias("_seg_max"))
-        .select(
-            "coin_id",
-            "_seg",
-            "price_date",
-            none.alias("close_price"),
-            F.lit(True).alias("_marker"),
-            F.max("_seg_max").over(earlier).alias("_peak_before"),
-        )
-    )
-    marked = tails.select(
-        "coin_id", "_seg", "price_date", "close_price", F.lit(False).alias("_marker"), none.alias("_peak_before")
-    ).unionByName(markers)
-    # Between two markers lies at least one row, so the 2 * depth entries
-    # before a marker hold at least `depth` rows.
-    before = (
-        Window.partitionBy("coin_id")
-        .orderBy("price_date", F.desc("_marker"))
-        .rowsBetween(-2 * depth, -1)
-    )
-    prior = F.filter(
-        F.collect_list(F.struct("price_date", "close_price", "_marker")).over(before), lambda r: ~r["_marker"]
-    )
-    last = F.slice(prior, F.greatest(F.size(prior) - F.lit(depth) + 1, F.lit(1)), depth)
-    context = (
-        marked.select("coin_id", "_seg", "_marker", "_peak_before", last.alias("_prior"))
-        .where(F.col("_marker"))
-        .select("coin_id", "_seg", "_peak_before", F.posexplode("_prior").alias("_i", "_r"))
-        .select(
-            "coin_id",
-            F.col("_r.price_date").alias("price_date"),
-            F.col("_r.close_price").alias("close_price"),
-            "_seg",
-            F.lit(True).alias("_ctx"),
-            F.when(F.col("_i") == 0, F.col("_peak_before")).alias("_peak_seed"),
-        )
-    )
-    own = rows.select(
-        "coin_id", "price_date", "close_price", "_seg", F.lit(False).alias("_ctx"), none.alias("_peak_seed")
-    )
-    return own.unionByName(context)
-
-
-def over_series(prices: DataFrame, *cols: Column, segment_above: int | None = None) -> DataFrame:
+def over_series(prices: DataFrame, *cols: Column) -> DataFrame:
     """The stored rows (coin_id, price_date, close_price) with `cols`, window
-    columns over `by_coin()`, evaluated with each segment's context."""
-    return (
-        series(prices, segment_above=segment_above)
-        .select("coin_id", "price_date", "close_price", *cols, "_ctx")
-        .where(~F.col("_ctx"))
-        .drop("_ctx")
-    )
+    columns over `by_coin()`."""
+    return prices.select("coin_id", "price_date", "close_price", *cols)
 
 
 def by_coin() -> WindowSpec:
-    """The per-asset window in date order, per segment."""
-    return Window.partitionBy("coin_id", "_seg").orderBy("price_date")
+    """The per-asset window in date order."""
+    return Window.partitionBy("coin_id").orderBy("price_date")
 
 
 def trailing(n: int) -> WindowSpec:
@@ -141,7 +41,7 @@ def prev_close(offset: int = 1) -> Column:
 
 def running_peak() -> Column:
     """Largest non-NULL close on this or any earlier row of the series."""
-    return F.max(F.greatest("close_price", "_peak_seed")).over(to_date_so_far())
+    return F.max("close_price").over(to_date_so_far())
 
 
 def ratio_change(new: Column, old: Column) -> Column:

@@ -12,8 +12,6 @@ from pricelake.functions.series import as_double, pct_change_rounded
 from pricelake.operators.trend import FLAGSHIP
 
 WINDOW_DAYS = 30
-# Above this many events the event side of the all-asset study is not broadcast.
-EVENT_BROADCAST_ROWS = 200_000
 
 
 def _closes_at(prices: DataFrame, keys: list[str], offset: int, name: str) -> DataFrame:
@@ -78,20 +76,19 @@ def event_day_move_all(events: DataFrame, prices: DataFrame) -> DataFrame:
 def event_window_all(events: DataFrame, prices: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """The window study for every asset with prices against every event.
 
-    The result has one row per (asset, event) by definition, so the frame of
-    pairs is the product of the priced assets (one row each) and the events.
-    The events side is broadcast only while its row count is under
-    `EVENT_BROADCAST_ROWS`; past that Spark plans the product without a
-    broadcast.  The three closes are then equi-joins on (coin_id, date).
+    The result has one row per (asset, event) by definition, so its frame is
+    the product of the priced assets (one row each) and the events.  Each event
+    is expanded into its three dates, so prices join once, on the date.
     """
     series = prices.select("coin_id", "price_date", "close_price")
-    assets = series.select("coin_id").distinct()
     ev = events.select("event_id", "event_name", "event_type", "event_date")
-    if ev.count() <= EVENT_BROADCAST_ROWS:
-        ev = F.broadcast(ev)
-    pairs = assets.join(ev, how="cross")
-    for offset, name in ((-days, "price_30d_before"), (0, "price_on_event"), (days, "price_30d_after")):
-        pairs = pairs.join(_closes_at(series, ["coin_id"], offset, name), ["coin_id", "event_date"], "left")
+    names = {-days: "price_30d_before", 0: "price_on_event", days: "price_30d_after"}
+    dates = F.explode(F.array(*map(F.lit, names))).alias("offset")
+    around = ev.select("event_id", "event_date", dates)
+    around = around.select("event_id", "offset", F.date_add("event_date", F.col("offset")).alias("price_date"))
+    closes = series.join(around, "price_date").groupBy("coin_id", "event_id")
+    closes = closes.agg(*(F.max(F.when(F.col("offset") == at, F.col("close_price"))).alias(n) for at, n in names.items()))
+    pairs = series.select("coin_id").distinct().join(ev, how="cross").join(closes, ["coin_id", "event_id"], "left")
     return pairs.select(
         "coin_id",
         "event_id",

@@ -52,7 +52,8 @@ def moving_averages(
 def _strict_mean(n: int):
     frame = trailing(n)
     close = F.col("close_price")
-    return F.when(F.count(close).over(frame) == n, F.avg(close).over(frame)).cast("double")
+    # The sum is an exact decimal; dividing as doubles keeps the digits of tiny prices.
+    return F.when(F.count(close).over(frame) == n, F.sum(close).over(frame).cast("double") / n)
 
 
 def with_strict_means(history: DataFrame, short: int = SHORT_WINDOW, long: int = LONG_WINDOW) -> DataFrame:

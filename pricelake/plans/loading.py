@@ -86,8 +86,7 @@ def upsert_daily_prices(spark: SparkSession, landed_root: str, store_root: str)
     batch = stage(price_batch(spark, landed_root), "batch")
     prices, coins = store.prices(), store.read("coins")
     changes = stage(loading.upsert_changes(batch, prices, coins), "changes")
-    last = store.committed_versions().agg(F.max("version")).first()[0]
-    store.append_price_changes(changes, (last or 0) + 1)
+    store.append_price_changes(changes)
     counts = _counts(changes, "change")
     return LoadReport(
         rows_written=sum(counts.values()),
@@ -101,34 +100,27 @@ def upsert_daily_prices(spark: SparkSession, landed_root: str, store_root: str)
 def replay_price_loads(spark: SparkSession, landed_root: str, store_root: str) -> DataFrame:
     """Replay the landed polls as one upsert per UTC fetch day, in day order.
 
-    Each day's changes are committed (appended as version = the day's number
-    since 1970-01-01) before the next day's; a rerun after a stop resumes at
-    the first day not yet committed.  Returns the per-day report
-    (load_day, inserted, updated).
+    Each day's changes are committed before the next day's, with the day; a
+    rerun starts from the current table and takes only days not committed yet.
+    Returns the report of the days it committed (load_day, inserted, updated).
     """
     store = Store(spark, store_root)
     ohlc, market = tables.ohlc_responses(spark, landed_root), tables.market_responses(spark, landed_root)
     merged = ingest.merge_price_feeds(ohlc, market).withColumn("load_day", utc_date_of(F.col("fetched_at")))
+    merged = merged.join(store.replayed_days(), "load_day", "left_anti")
     # Staged once: the change pass below reads the day batches several times.
     days = stage(
         ingest.conform_price_types(ingest.dedupe_daily_prices(merged, by=("load_day",)), keep=("load_day",)),
         "replay-days",
     )
-    base = store.read("daily_prices")
     # Every day's changes follow from one pass; they are staged once,
     # partitioned by day, so each day's commit reads only its own partition.
     staged = scratch_dir(spark, "replay-changes")
-    (
-        loading.replay_changes(days, base, store.read("coins"))
-        .withColumn("version", F.unix_date("load_day").cast("long"))
-        .write.partitionBy("version")
-        .parquet(staged)
-    )
-    changes = spark.read.parquet(staged)
-    done = {r[0] for r in store.committed_versions().collect()}
-    pending = [r[0] for r in changes.select("version").distinct().orderBy("version").collect() if r[0] not in done]
-    for version in pending:
-        store.append_price_changes(changes.where(F.col("version") == version), version)
+    found = loading.replay_changes(days, store.prices(), store.read("coins"))
+    found.withColumn("day", F.col("load_day")).write.partitionBy("day").parquet(staged)
+    changes = spark.read.schema(found.withColumn("day", F.col("load_day")).schema).parquet(staged)
+    for (day,) in changes.select("day").distinct().orderBy("day").collect():
+        store.append_price_changes(changes.where(F.col("day") == F.lit(day)), day)
     return (
         changes.groupBy("load_day")
         .agg(F.count_if(F.col("change") == "insert").alias("inserted"), F.count_if(F.col("change") == "update").alias("updated"))
@@ -163,10 +155,14 @@ def load_event_listings(spark: SparkSession, listings_root: str, store_root: str
 
 
 def initial_load(spark: SparkSession, landed_root: str, store_root: str) -> dict[str, LoadReport]:
-    """Reset the three tables in a new store, then load assets, events and prices."""
+    """Reset the three tables in a new store, then load assets, events and prices.
+
+    Price rows of unknown assets or with values that do not fit are set aside
+    (`violations` of the price report); all others are loaded.
+    """
     reset_tables(spark, store_root)
     return {
         "coins": load_coin_listings(spark, landed_root, store_root),
         "market_events": load_event_listings(spark, landed_root, store_root),
-        "daily_prices": load_price_batch(spark, landed_root, store_root),
+        "daily_prices": upsert_daily_prices(spark, landed_root, store_root),
     }

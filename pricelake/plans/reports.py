@@ -3,11 +3,10 @@ each to its own folder.
 
 Every analytical and dashboard dataset reads only `coin_id`, `price_date` and
 `close_price` of the prices, and most of them window over each asset's
-series.  The jobs therefore build the segmented series (see
-`pricelake.functions.series`) once, hash-partition it by asset and segment
-and persist it (memory, spilling to disk); every windowed dataset then finds
+series.  The jobs therefore hash-partition those columns by asset once and
+persist them (memory, spilling to disk); every windowed dataset then finds
 its input already clustered and plans no exchange of its own.  The other
-datasets read the persisted stored rows.  Only the small per-name aggregates
+datasets read the same persisted rows.  Only the small per-name aggregates
 and the final sorts shuffle.  A lost cached block is recomputed from the
 Parquet scan, so losing an executor costs time, not the run.
 
@@ -25,7 +24,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.functions.series import needs_segments, series
 from pricelake.operators import dashboard, events, returns, risk, summary, trend
 from pricelake.sources import tables
 from pricelake.workspace import scratch_dir
@@ -33,10 +31,9 @@ from pricelake.workspace import scratch_dir
 
 @dataclass
 class Inputs:
-    """What the datasets read: the segmented series (`s`), the stored price
-    rows (`p`), the assets (`c`) and the events (`e`)."""
+    """What the datasets read: the price rows (`p`), the assets (`c`) and the
+    events (`e`)."""
 
-    s: DataFrame
     p: DataFrame
     c: DataFrame
     e: DataFrame
@@ -50,15 +47,15 @@ ANALYSES: dict[str, Build] = {
     "data_coverage": lambda i: summary.data_coverage(i.p, i.c),
     "latest_snapshot": lambda i: summary.latest_snapshot(i.p, i.c),
     "price_summary": lambda i: summary.price_summary(i.p, i.c),
-    "best_worst_day": lambda i: returns.best_worst_day(i.s, i.c),
-    "up_down_days": lambda i: returns.up_down_days(i.s, i.c),
-    "large_drop_days": lambda i: returns.large_drop_days(i.s, i.c),
-    "monthly_avg_return": lambda i: returns.monthly_avg_return(i.s, i.c),
-    "volatility": lambda i: risk.volatility(i.s, i.c),
-    "sharpe_ratio": lambda i: risk.sharpe_ratio(i.s, i.c),
-    "max_drawdown": lambda i: risk.max_drawdown(i.s, i.c),
-    "moving_averages": lambda i: trend.moving_averages(i.s),
-    "week_over_week": lambda i: returns.week_over_week(i.s, i.c),
+    "best_worst_day": lambda i: returns.best_worst_day(i.p, i.c),
+    "up_down_days": lambda i: returns.up_down_days(i.p, i.c),
+    "large_drop_days": lambda i: returns.large_drop_days(i.p, i.c),
+    "monthly_avg_return": lambda i: returns.monthly_avg_return(i.p, i.c),
+    "volatility": lambda i: risk.volatility(i.p, i.c),
+    "sharpe_ratio": lambda i: risk.sharpe_ratio(i.p, i.c),
+    "max_drawdown": lambda i: risk.max_drawdown(i.p, i.c),
+    "moving_averages": lambda i: trend.moving_averages(i.p),
+    "week_over_week": lambda i: returns.week_over_week(i.p, i.c),
     "event_window": lambda i: events.event_window(i.e, i.p),
     "event_day_move": lambda i: events.event_day_move(i.e, i.p),
 }
@@ -66,7 +63,7 @@ ANALYSES: dict[str, Build] = {
 # The dashboard's datasets for all assets.
 DASHBOARD: dict[str, Build] = {
     "price_history": lambda i: trend.price_history(i.p, i.c),
-    "strict_moving_averages": lambda i: trend.strict_moving_averages(i.s, i.c),
+    "strict_moving_averages": lambda i: trend.strict_moving_averages(i.p, i.c),
     "latest_change": lambda i: dashboard.latest_change(i.p, i.c),
     "quote_summary": lambda i: dashboard.quote_summary(i.p, i.c),
     "event_listing": lambda i: events.event_listing(i.e),
@@ -74,12 +71,9 @@ DASHBOARD: dict[str, Build] = {
 
 
 def clustered_series(prices: DataFrame) -> DataFrame:
-    """The segmented close series of every asset, hash-partitioned by asset
-    (and segment, when series are cut) and persisted, for several windows to
-    share one exchange."""
-    segmented = needs_segments(prices)
-    keys = ["coin_id", "_seg"] if segmented else ["coin_id"]
-    return series(prices, segmented=segmented).repartition(*keys).persist(StorageLevel.MEMORY_AND_DISK)
+    """The close series of every asset, hash-partitioned by asset and
+    persisted, for several windows to share."""
+    return prices.select("coin_id", "price_date", "close_price").repartition("coin_id").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def manifest(spark: SparkSession, written: dict[str, str]) -> DataFrame:
@@ -101,12 +95,11 @@ def write_datasets(
 ) -> dict[str, str]:
     """Compute each dataset over the tables under `root` and write it to
     `<out_dir>/<name>`; returns the written folders by name."""
-    segmented = clustered_series(tables.daily_prices(spark, root))
+    series = clustered_series(tables.daily_prices(spark, root))
     # Fill the cache first: only a materialized cache reports its hash
     # partitioning to the planner, which then drops each window's exchange.
-    segmented.count()
-    stored = segmented.where(~F.col("_ctx")).select("coin_id", "price_date", "close_price")
-    inputs = Inputs(segmented, stored, tables.coins(spark, root), tables.market_events(spark, root))
+    series.count()
+    inputs = Inputs(series, tables.coins(spark, root), tables.market_events(spark, root))
     written = {}
     try:
         for name, build in builds.items():
@@ -114,7 +107,7 @@ def write_datasets(
             build(inputs).write.mode("errorifexists").parquet(path)
             written[name] = path
     finally:
-        segmented.unpersist()
+        series.unpersist()
     return written
 
 

@@ -16,14 +16,14 @@ one store are not coordinated.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake import schemas
-from pricelake.sources.tables import conform, read_table, table_path
-
-CHANGES = "daily_prices_changes"
+from pricelake.sources.tables import PRICE_CHANGES, conform, daily_prices, price_changes, read_table, table_path
 
 
 class Store:
@@ -53,34 +53,24 @@ class Store:
         conform(df, schema).write.mode("append").parquet(self.path(name))
 
     # Price change log -------------------------------------------------
-    def append_price_changes(self, changes: DataFrame, version: int) -> None:
-        cols = [*schemas.DAILY_PRICES.fieldNames(), "change"]
-        changes.select(*cols).withColumn("version", F.lit(version).cast("long")).write.mode("append").parquet(
-            self.path(CHANGES)
-        )
-
-    def price_changes(self) -> DataFrame | None:
-        if not self.exists(CHANGES):
-            return None
-        return self.spark.read.parquet(self.path(CHANGES))
-
-    def committed_versions(self) -> DataFrame:
-        log = self.price_changes()
+    def append_price_changes(self, changes: DataFrame, load_day: date | None = None) -> None:
+        """Append changed rows as the next version; a replay also records the fetch day they complete."""
+        version = F.lit(self.last_version() + 1).cast("long")
+        rows = changes.select(*schemas.DAILY_PRICES.fieldNames(), "change", version.alias("version"))
+        rows = rows.withColumn("load_day", F.lit(load_day).cast("date"))
+        rows.write.mode("append").parquet(self.path(PRICE_CHANGES))
+
+    def last_version(self) -> int:
+        log = price_changes(self.spark, self.root)
+        return 0 if log is None else log.agg(F.max("version")).first()[0] or 0
+
+    def replayed_days(self) -> DataFrame:
+        """Fetch days (`load_day`) whose changes a replay has committed."""
+        log = price_changes(self.spark, self.root)
         if log is None:
-            return self.spark.createDataFrame([], "version long")
-        return log.select("version").distinct()
+            return self.spark.createDataFrame([], "load_day date")
+        return log.select("load_day").filter("load_day is not null").distinct()
 
     def prices(self) -> DataFrame:
-        """The current price table: base rows merged with the newest changes."""
-        base = self.read("daily_prices")
-        log = self.price_changes()
-        if log is None:
-            return base
-        cols = schemas.DAILY_PRICES.fieldNames()
-        latest = (
-            log.groupBy("coin_id", "price_date")
-            .agg(F.max_by(F.struct(*cols), "version").alias("r"))
-            .select(*[F.col(f"r.{c}").alias(c) for c in cols])
-        )
-        kept = base.join(latest.select("coin_id", "price_date"), ["coin_id", "price_date"], "left_anti")
-        return conform(kept.unionByName(latest), schemas.DAILY_PRICES)
+        """The current price table, upserts included."""
+        return daily_prices(self.spark, self.root)

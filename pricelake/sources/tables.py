@@ -9,12 +9,15 @@ into the Parquet reader.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelake import schemas
 
+PRICE_CHANGES = "daily_prices_changes"
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -36,8 +39,24 @@ def coins(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "coins")
 
 
+def price_changes(spark: SparkSession, root: str) -> DataFrame | None:
+    """The log of upserted price rows, or None if nothing was upserted yet."""
+    try:
+        return spark.read.parquet(table_path(root, PRICE_CHANGES))
+    except AnalysisException:
+        return None
+
+
 def daily_prices(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "daily_prices")
+    """The current price table: stored rows merged with the newest change of each asset and date."""
+    base = read_table(spark, root, "daily_prices")
+    log = price_changes(spark, root)
+    if log is None:
+        return base
+    cols = schemas.DAILY_PRICES.fieldNames()
+    latest = log.groupBy("coin_id", "price_date").agg(F.max_by(F.struct(*cols), "version").alias("row")).select("row.*")
+    kept = base.join(latest, ["coin_id", "price_date"], "left_anti")
+    return conform(kept.unionByName(latest), schemas.DAILY_PRICES)
 
 
 def market_events(spark: SparkSession, root: str) -> DataFrame:

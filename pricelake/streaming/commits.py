@@ -45,6 +45,12 @@ class EpochLog:
         top = self.committed().agg(F.max("epoch")).first()[0]
         return -1 if top is None else int(top)
 
+    def closing_epoch(self) -> int:
+        """A new number for a step outside of the stream.  These run downwards
+        from -1, so they never take the number of a later micro-batch."""
+        lowest = self.committed().agg(F.min("epoch")).first()[0]
+        return min(0, lowest or 0) - 1
+
     def new_attempt(self) -> str:
         return uuid.uuid4().hex
 

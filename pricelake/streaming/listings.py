@@ -76,7 +76,7 @@ def close_coin_listings(spark: SparkSession, state_dir: str, coins: DataFrame) -
     """Decide the batches still open after the stream has drained."""
     log = EpochLog(spark, f"{state_dir}/tables")
     empty = spark.createDataFrame([], schemas.COIN_LISTINGS)
-    _coin_step(spark, log, coins, empty, log.last_epoch() + 1, True)
+    _coin_step(spark, log, coins, empty, log.closing_epoch(), True)
 
 
 def coins_after_stream(spark: SparkSession, state_dir: str, coins: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def start_event_listings(
 def close_event_listings(spark: SparkSession, state_dir: str, events: DataFrame) -> None:
     log = EpochLog(spark, f"{state_dir}/tables")
     empty = spark.createDataFrame([], schemas.EVENT_LISTINGS)
-    _event_step(spark, log, events, empty, log.last_epoch() + 1, True)
+    _event_step(spark, log, events, empty, log.closing_epoch(), True)
 
 
 def events_after_stream(spark: SparkSession, state_dir: str, events: DataFrame) -> DataFrame:

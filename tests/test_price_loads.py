@@ -7,7 +7,7 @@ import pytest
 import brute_ingest as bi
 import compare
 from pricelake import schemas
-from pricelake.plans import ingestion
+from pricelake.plans import analytics, ingestion
 from pricelake.plans import loading as jobs
 from pricelake.sources import tables
 from pricelake.sources.store import Store
@@ -102,9 +102,32 @@ def test_replay_matches_day_by_day(spark, landed, tmp_path):
     jobs.replay_price_loads(spark, root, store.root)
     assert compare.diff([tuple(r) for r in store.prices().collect()], list(expected.values())) == []
     # A rerun finds every day committed and writes nothing new.
-    n = store.price_changes().count()
+    n = tables.price_changes(spark, store.root).count()
     jobs.replay_price_loads(spark, root, store.root)
-    assert store.price_changes().count() == n
+    assert tables.price_changes(spark, store.root).count() == n
+
+
+def test_upserted_rows_reach_the_analytics_and_a_later_replay(spark, landed, tmp_path):
+    root, *_ = landed
+    store = _store(spark, root, tmp_path)
+    jobs.upsert_daily_prices(spark, root, store.root)
+    stored = {r.price_id: (r.coin_id, r.price_date) for r in store.prices().collect()}
+    assert sum(r[1] for r in analytics.data_coverage(spark, store.root).collect()) == len(stored)
+    jobs.replay_price_loads(spark, root, store.root)
+    rows = store.prices().collect()
+    ids = {r.price_id: (r.coin_id, r.price_date) for r in rows}
+    assert len(ids) == len(rows)
+    assert {key: ids[key] for key in stored} == stored
+
+
+def test_initial_load_fills_all_tables(spark, landed, tmp_path):
+    root, *_ = landed
+    jobs.initial_load(spark, root, str(tmp_path / "new"))
+    store = Store(spark, str(tmp_path / "new"))
+    coins = {r.coin_id for r in store.read("coins").collect()}
+    valid = {(r.coin_id, r.price_date) for r in jobs.price_batch(spark, root).filter("not overflow").collect()}
+    assert {(r.coin_id, r.price_date) for r in store.prices().collect()} == {v for v in valid if v[0] in coins} != set()
+    assert store.read("market_events").count() > 0
 
 
 def test_load_price_batch_rejects_whole_batch(spark, landed, tmp_path):

@@ -1,7 +1,6 @@
-"""Segmented series windows equal plain whole-series windows.
+"""Series windows, also long ones, against plain Python.
 
-The rows are built here: years with one, a few and many rows, NULL closes at
-and next to segment starts, and an asset with a single row.
+The rows are built here: gaps, NULL closes and an asset with a single row.
 """
 
 import datetime as dt
@@ -10,7 +9,11 @@ import random
 
 from pyspark.sql import functions as F
 
-from pricelake.functions.series import CONTEXT_ROWS, over_series, prev_close, running_peak, trailing
+from pricelake.functions.series import over_series, prev_close, running_peak, trailing
+
+
+# A window longer than any that the library's own series use.
+LONG = 90
 
 
 def _rows():
@@ -40,13 +43,13 @@ def _expected(rows):
                 peak = close if peak is None else max(peak, close)
             prev1 = seq[i - 1][1] if i >= 1 else None
             prev7 = seq[i - 7][1] if i >= 7 else None
-            window = [c for _, c in seq[max(0, i - CONTEXT_ROWS + 1) : i + 1] if c is not None]
-            count30 = len(window)
-            out[(coin, day)] = (prev1, prev7, peak, count30)
+            window = [c for _, c in seq[max(0, i - LONG + 1) : i + 1] if c is not None]
+            count = len(window)
+            out[(coin, day)] = (prev1, prev7, peak, count)
     return out
 
 
-def test_segmented_windows_match_whole_series(spark):
+def test_windows_match_plain_python(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "coin_id string, price_date date, close_price decimal(18,8)")
     got = over_series(
@@ -54,10 +57,9 @@ def test_segmented_windows_match_whole_series(spark):
         prev_close().alias("p1"),
         prev_close(7).alias("p7"),
         running_peak().alias("peak"),
-        F.count("close_price").over(trailing(CONTEXT_ROWS)).alias("n30"),
-        segment_above=0,
+        F.count("close_price").over(trailing(LONG)).alias("n"),
     ).collect()
     expected = _expected(rows)
     assert len(got) == len(rows)
     for r in got:
-        assert (r["p1"], r["p7"], r["peak"], r["n30"]) == expected[(r["coin_id"], r["price_date"])], r
+        assert (r["p1"], r["p7"], r["peak"], r["n"]) == expected[(r["coin_id"], r["price_date"])], r
