@@ -52,13 +52,3 @@ def quote_summary(prices: DataFrame, coins: DataFrame) -> DataFrame:
         dollars(F.col("close_price")).alias("value"),
         signed_change(F.col("change")).alias("delta"),
     )
-
-
-def quote_strings(latest: DataFrame) -> DataFrame:
-    """Display strings from an already computed `latest_change` frame."""
-    return latest.select(
-        "coin_id",
-        asset_label(F.col("name"), F.col("symbol")).alias("label"),
-        dollars(F.col("close_price")).alias("value"),
-        signed_change(F.col("change_pct").cast("decimal(38,15)")).alias("delta"),
-    )

@@ -14,18 +14,18 @@ from pricelake.sources import responses
 
 def _poll_status(ohlc: DataFrame, market: DataFrame) -> DataFrame:
     """One row per distinct candle poll with the state of both of its responses."""
-    candles = responses.parsed_candles(ohlc).select(
+    candles = responses.response_states(responses.parsed_candles(ohlc)).select(
         "poll_id",
         "coin_id",
         "fetched_at",
         F.col("status").alias("ohlc_status"),
-        F.col("payload").isNotNull().alias("ohlc_ok"),
+        F.col("usable").alias("ohlc_ok"),
     )
-    markets = responses.parsed_markets(market).select(
+    markets = responses.response_states(responses.parsed_markets(market)).select(
         "poll_id",
         F.lit(True).alias("market_seen"),
         F.col("status").alias("market_status"),
-        F.col("payload").isNotNull().alias("market_ok"),
+        F.col("usable").alias("market_ok"),
     )
     return candles.join(markets, "poll_id", "left")
 
@@ -53,9 +53,9 @@ def failed_polls(ohlc: DataFrame, market: DataFrame) -> DataFrame:
 
 def usable_polls(ohlc: DataFrame, market: DataFrame) -> DataFrame:
     """poll_id of every poll whose candle and market responses are both usable."""
-    ok_candles = responses.parsed_candles(ohlc).where(F.col("payload").isNotNull()).select("poll_id")
-    ok_markets = responses.parsed_markets(market).where(F.col("payload").isNotNull()).select("poll_id")
-    return ok_candles.join(ok_markets, "poll_id", "left_semi")
+    candles = responses.response_states(responses.parsed_candles(ohlc)).where("usable")
+    markets = responses.response_states(responses.parsed_markets(market)).where("usable")
+    return candles.select("poll_id").join(markets, "poll_id", "left_semi")
 
 
 def merge_price_feeds(ohlc: DataFrame, market: DataFrame) -> DataFrame:

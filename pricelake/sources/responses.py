@@ -3,62 +3,58 @@
 A poll is one candle request followed by one market request for the same
 asset; each response lands as a row `(poll_id, coin_id, requested_days,
 fetched_at, status, body)`.  Landing is at least once, and copies of a row are
-identical, so one row per `poll_id` is kept (a hash aggregate that combines
-map-side before its shuffle).
+identical, so one row per `poll_id` is kept.  Rows are parsed before repeats are
+removed, so error pages and other unusable bodies are never shuffled.
 
 Bodies are parsed with `from_json` against fixed schemas.  A body that is not
 valid JSON, is truncated, or has the wrong shape parses to NULL, which marks
 the response unusable; nothing raises.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricelake import schemas
 from pricelake.functions.dates import utc_date_from_ms
 
 
-def distinct_responses(landed: DataFrame) -> DataFrame:
-    """One row per poll_id (repeated landed rows are identical copies)."""
-    return landed.dropDuplicates(["poll_id"])
+RESPONSE = ("poll_id", "coin_id", "fetched_at", "status")
+#: "NaN" and "Infinity" are text, not numbers.
+JSON_OPTIONS = {"allowNonNumericNumbers": "false"}
 
 
-def candle_payload(status: Column, body: Column) -> Column:
-    """Parsed candle array, NULL unless the response is usable.
+def parsed(landed: DataFrame, body: T.DataType) -> DataFrame:
+    """Landed rows with `parsed`, the body as one JSON value of type `body`, or NULL.
 
-    Usable: status 200 and a JSON array whose items are arrays of numbers or
-    JSON nulls.
+    The body is read as the only item of an array: the parser stops after a top-level
+    value, but inside an array it rejects anything that follows.
     """
-    parsed = F.from_json(body, schemas.CANDLE_BODY)
-    ok = (status == 200) & parsed.isNotNull() & F.forall(parsed, lambda item: item.isNotNull())
-    return F.when(ok, parsed)
-
-
-def market_payload(status: Column, body: Column) -> Column:
-    """Parsed market object, NULL unless both series are arrays of points."""
-    parsed = F.from_json(body, schemas.MARKET_BODY)
-    vols, caps = parsed.getField("total_volumes"), parsed.getField("market_caps")
-    ok = (
-        (status == 200)
-        & vols.isNotNull()
-        & caps.isNotNull()
-        & F.forall(vols, lambda p: p.isNotNull())
-        & F.forall(caps, lambda p: p.isNotNull())
-    )
-    return F.when(ok, parsed)
+    items = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(body), JSON_OPTIONS)
+    found = landed.select(*RESPONSE, items.alias("items"))
+    return found.select(*RESPONSE, F.when((F.col("status") == 200) & (F.size("items") == 1), F.get("items", 0)).alias("parsed"))
 
 
 def parsed_candles(ohlc: DataFrame) -> DataFrame:
-    """poll_id, coin_id, fetched_at, status and the usable payload (or NULL)."""
-    return distinct_responses(ohlc).select(
-        "poll_id", "coin_id", "fetched_at", "status", candle_payload(F.col("status"), F.col("body")).alias("payload")
-    )
+    """Landed candle responses with `payload`, NULL unless usable; repeats are kept.
+
+    Usable: status 200 and a JSON array whose items are arrays of numbers or nulls.
+    """
+    ok = F.forall("parsed", lambda item: item.isNotNull())
+    return parsed(ohlc, schemas.CANDLE_BODY).select(*RESPONSE, F.when(ok, F.col("parsed")).alias("payload"))
 
 
 def parsed_markets(market: DataFrame) -> DataFrame:
-    return distinct_responses(market).select(
-        "poll_id", "coin_id", "fetched_at", "status", market_payload(F.col("status"), F.col("body")).alias("payload")
-    )
+    """Landed market responses with `payload`, NULL unless both series are arrays of points; repeats are kept."""
+    ok = F.lit(True)
+    for series in ("parsed.total_volumes", "parsed.market_caps"):
+        ok = ok & F.forall(series, lambda point: point.isNotNull())
+    return parsed(market, schemas.MARKET_BODY).select(*RESPONSE, F.when(ok, F.col("parsed")).alias("payload"))
+
+
+def response_states(responses: DataFrame) -> DataFrame:
+    """One row per poll with its status and whether its response is `usable`."""
+    return responses.select(*RESPONSE, F.col("payload").isNotNull().alias("usable")).dropDuplicates(["poll_id"])
 
 
 def explode_candles(parsed: DataFrame) -> DataFrame:
@@ -66,7 +62,8 @@ def explode_candles(parsed: DataFrame) -> DataFrame:
 
     Candles without a timestamp are dropped; absent or null prices are NULL.
     """
-    items = parsed.select("poll_id", "coin_id", "fetched_at", F.posexplode("payload").alias("pos", "item"))
+    once = parsed.where("status = 200").dropDuplicates(["poll_id"])
+    items = once.select("poll_id", "coin_id", "fetched_at", F.posexplode("payload").alias("pos", "item"))
     item = F.col("item")
     return items.where(F.get(item, 0).isNotNull()).select(
         "poll_id",
@@ -87,7 +84,7 @@ def market_pairs(parsed: DataFrame) -> DataFrame:
     Each volume point pairs with every cap point of the same millisecond;
     points without a partner vanish (an inner equi-join on poll and time).
     """
-    usable = parsed.where(F.col("payload").isNotNull())
+    usable = parsed.where("status = 200").dropDuplicates(["poll_id"])
     vols = usable.select(
         "poll_id", "coin_id", F.posexplode("payload.total_volumes").alias("pos", "pt")
     ).select(

@@ -1,9 +1,8 @@
 """Read tables from a root folder of Parquet datasets, with explicit schemas.
 
 A table `name` lives at `<root>/<name>.parquet` (a file or a folder of part
-files).  Columns are selected and cast by name, so a column order or an
-integer width that differs in storage does not matter, and nothing is
-inferred.  Scans stay lazy: Catalyst prunes the columns and pushes filters
+files).  Tables are read with their declared schema, by column name, so column order
+in storage does not matter and nothing is inferred.  Scans stay lazy: Catalyst prunes the columns and pushes filters
 into the Parquet reader.
 """
 
@@ -32,7 +31,7 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     """Read one table of `root` bound to its declared schema."""
     if schema is None:
         schema = {**schemas.STORED, **schemas.LANDED}[name]
-    return conform(spark.read.parquet(table_path(root, name)), schema)
+    return spark.read.schema(schema).parquet(table_path(root, name))
 
 
 def coins(spark: SparkSession, root: str) -> DataFrame:

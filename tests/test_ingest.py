@@ -112,3 +112,29 @@ def test_conform_overflow_and_rounding(spark):
     assert r.open_price == Decimal("104.12345679")
     assert r.high_price is None and r.overflow
     assert r.volume == Decimal("9.99e21") and r.market_cap is None
+
+
+CANDLES = "[[86400000, 1, 2, 3, 4]]"
+POINTS = '{"total_volumes": [[86400000, 5]], "market_caps": [[86400000, 6]]}'
+
+
+def _landed(spark, bodies):
+    """Each body, made up for the test, landed twice as a poll of its own."""
+    rows = [(i, "a", 1, dt.datetime(2026, 6, 1), 200, body) for i, body in enumerate(bodies)]
+    return spark.createDataFrame(rows * 2, schemas.RESPONSES)
+
+
+def test_a_candle_body_is_one_json_value_of_numbers(spark):
+    bodies = [CANDLES, f" {CANDLES}\n", "[[86400000, null, 2, 3, 4]]"]
+    unusable = [
+        f"{CANDLES} more", f"{CANDLES}{CANDLES}", f"{CANDLES},{CANDLES}", CANDLES[:-1], "", "null", None,
+        '[[86400000, "NaN", 2, 3, 4]]', "[[86400000, NaN, 2, 3, 4]]", "[null]", '{"a": 1}',
+    ]
+    found = responses.decode_ohlc_responses(_landed(spark, bodies + unusable)).collect()
+    assert sorted(r.poll_id for r in found) == [0, 1, 2]
+
+
+def test_a_market_body_is_one_json_object(spark):
+    unusable = [f"{POINTS} more", f"{POINTS},{POINTS}", f"[{POINTS}]", POINTS[:-1], "null", None, POINTS.replace("5", '"NaN"')]
+    found = responses.decode_market_responses(_landed(spark, [POINTS, *unusable])).collect()
+    assert [(r.poll_id, r.volume, r.market_cap) for r in found] == [(0, 5.0, 6.0)]
