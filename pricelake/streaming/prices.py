@@ -2,15 +2,15 @@
 
 Candle and market responses are read as two file streams, unioned into one
 micro-batch handler.  Landed rows of a poll are carried from micro-batch to
-micro-batch until both its responses are in, so each micro-batch reads only
-the open polls, not everything landed so far.  Each newly complete poll is
-then decoded, merged,
-de-duplicated and conformed like the batch load.  Per (coin_id, price_date)
+micro-batch until both its responses are in or its candle response turns out
+unusable, so each micro-batch reads only the open polls, not everything landed
+so far.  Each newly complete poll is then decoded, merged, de-duplicated and
+conformed like the batch load.  Per (coin_id, price_date)
 the store remembers the poll that last won the key (`fetched_at`, then
 `poll_id`), so a late-landed older poll never overwrites a newer one, and a
-repeated landed row changes nothing.  Winning rows are upserted into the
-store's price change log: updates keep the stored id, new keys get ids above
-the current maximum.  A winning row that cannot be stored (unknown asset,
+repeated landed row changes nothing.  Winning rows go to a change log
+under the stream's own state folder: updates keep the stored id, new keys get
+ids above the current maximum.  A winning row that cannot be stored (unknown asset,
 overflowing value) is quarantined; the key then shows what it showed before
 any poll wrote it, exactly as a one-shot upsert over all polls would.
 """
@@ -22,12 +22,15 @@ from pyspark.sql import functions as F
 
 from pricelake import schemas
 from pricelake.operators import ingest, loading
+from pricelake.sources import responses
 from pricelake.sources.store import Store
 from pricelake.streaming.commits import EpochLog
 from pricelake.workspace import stage
 
 LANDED = "kind string, poll_id long, coin_id string, requested_days int, fetched_at timestamp, status int, body string"
 WINNER = "coin_id string, price_date date, fetched_at timestamp, poll_id long"
+MEASURES = [f"{field.name} {field.dataType.simpleString()}" for field in schemas.DAILY_PRICES.fields[3:]]
+QUARANTINED = ", ".join([WINNER, *MEASURES, "overflow boolean, reason string"])
 
 
 def _price_step(spark: SparkSession, log: EpochLog, store: Store, micro: DataFrame, epoch: int) -> None:
@@ -45,6 +48,9 @@ def _price_step(spark: SparkSession, log: EpochLog, store: Store, micro: DataFra
         ohlc.select("poll_id").distinct().join(market.select("poll_id"), "poll_id", "left_semi"),
         "complete-polls",
     )
+    # After an unusable candle response no market request follows, so the poll is done.
+    states = responses.response_states(responses.parsed_candles(ohlc))
+    closed = stage(complete.union(states.where("not usable").select("poll_id")).distinct(), "closed-polls")
     if not complete.isEmpty():
         o = ohlc.join(complete, "poll_id", "left_semi")
         m = market.join(complete, "poll_id", "left_semi")
@@ -82,8 +88,9 @@ def _price_step(spark: SparkSession, log: EpochLog, store: Store, micro: DataFra
         out = changes.unionByName(restored).unionByName(dropped.select(*changes.columns))
         log.write("changes", out, epoch, attempt)
         log.write("winners", newer.select(*keys, "fetched_at", "poll_id"), epoch, attempt)
-        log.write("applied", complete, epoch, attempt)
-    log.write("open", landed.join(complete, "poll_id", "left_anti"), epoch, attempt)
+        log.write("quarantine", loading.quarantined(newer, coins), epoch, attempt)
+    log.write("applied", closed, epoch, attempt)
+    log.write("open", landed.join(closed, "poll_id", "left_anti"), epoch, attempt)
     log.commit(epoch, attempt)
 
 
@@ -129,3 +136,12 @@ def start_price_responses(
 
 def prices_after_stream(spark: SparkSession, state_dir: str, store_root: str) -> DataFrame:
     return _current_prices(Store(spark, store_root), EpochLog(spark, f"{state_dir}/tables"))
+
+
+def quarantined_after_stream(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Winning rows that cannot be stored, with the reason; rows that a newer poll replaced are left out."""
+    log = EpochLog(spark, f"{state_dir}/tables")
+    keys = ["coin_id", "price_date"]
+    newest = log.rows("winners", WINNER).groupBy(*keys).agg(F.max(F.struct("fetched_at", "poll_id")).alias("w"))
+    newest = newest.select(*keys, "w.*")
+    return log.rows("quarantine", QUARANTINED).join(newest, [*keys, "fetched_at", "poll_id"], "left_semi").drop("epoch")
