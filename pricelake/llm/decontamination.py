@@ -76,18 +76,20 @@ class Finder:
 
     def find(self, text: str) -> Iterator[tuple[int, int]]:
         """Items in a normalised text, each with its smallest edit distance."""
-        windows: defaultdict[int, list[list[int]]] = defaultdict(list)
+        begins: defaultdict[int, set[int]] = defaultdict(set)
         for at, places in self.automaton.iter(text):
             for index, end in places:
-                _, item, errors = self.items[index]
-                start = max(0, at + 1 - end - errors)
-                stop = at + 1 - end + len(item) + errors
-                if windows[index] and start <= windows[index][-1][1]:
-                    windows[index][-1][1] = max(stop, windows[index][-1][1])
-                else:
-                    windows[index].append([start, stop])
-        for index, spans in windows.items():
+                begins[index].add(at + 1 - end)
+        for index, found in begins.items():
             key, item, errors = self.items[index]
+            spans: list[list[int]] = []
+            # A repeated piece puts the item at several places, and not in the order of the hits.
+            for begin in sorted(found):
+                start, stop = max(0, begin - errors), begin + len(item) + errors
+                if spans and start <= spans[-1][1]:
+                    spans[-1][1] = stop
+                else:
+                    spans.append([start, stop])
             distance = min(edit_distance_within(item, text[start:stop]) for start, stop in spans)
             if distance <= errors:
                 yield key, distance

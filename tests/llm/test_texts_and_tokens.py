@@ -82,6 +82,15 @@ def test_leaks_with_edits(spark):
     assert found == {(1, 9): 0, (2, 9): 3}
 
 
+def test_leak_of_an_item_that_repeats_a_phrase():
+    # Made-up text with one edit in each of the first pieces, so that they are only found in the repetition.
+    item = "count the sheep as they jump over the wall " * 2 + "until the morning sun is up again"
+    edited = "".join("x" if at in (5, 16, 27, 38) else letter for at, letter in enumerate(item))
+    finder = decontamination.Finder([(9, item)])
+    assert list(finder.find(edited)) == [(9, 4)]
+    assert list(finder.find(f"some words before it {edited} and after")) == [(9, 4)]
+
+
 def test_languages_of_unseen_texts(spark):
     # Made-up sentences for the test.
     english = ["the house is on the hill", "we went to the market this morning", "this is what they wanted to say"]
