@@ -6,7 +6,9 @@ kinds.  For the last one, candidate strings are slid over with a window of WINDO
 characters; the window's Shannon entropy is kept up to date from the counts of the
 character that enters and the one that leaves.  A candidate is reported if the
 highest entropy reaches the limit of its character class, unless an allowed pattern
-matches it or one of the other kinds covers it.
+matches it or one of the other kinds covers it.  Entropy hardly tells short random
+strings of letters from long words, so a lower limit holds for those with few of the
+letter pairs that words are made of.
 
 Positions count characters from 0; ends are exclusive.  A null text has no spans.
 """
@@ -31,6 +33,14 @@ WINDOW = 20
 CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 #: Character classes, the narrowest first, with the entropy in bits from which a string counts as random.
 CLASSES = ((r"^[0-9a-fA-F]+$", 3.0), (r"^[A-Za-z]+$", 4.1), (r"^[A-Za-z0-9]+$", 3.7), (r"^.*$", 3.9))
+#: Places where a letter pair starts that is common in European languages.  These 98 pairs make up about
+#: half or more of most words and names in program code, but a seventh of random letters.
+COMMON_PAIR = (
+    r"(?i)(?=a[acdilnrstu]|be|c[aehio]|d[aeio]|e[adeilmnrstu]|ft|ge|h[aeir]|i[acegjlnost]|ke|l[aeilo]|"
+    r"m[ae]|n[adegiost]|o[fmnorsu]|p[ae]|qu|r[aeios]|s[ceist]|t[aehiorstz]|u[enrs]|ve|zi)"
+)
+#: Letters with a smaller share of common pairs count as random from this entropy on.
+WORDLIKE, UNLIKE_WORDS = 0.35, 3.0
 #: Identifiers, placeholders, paths and hyphenated words are not secrets.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
@@ -100,6 +110,9 @@ def looks_random(string: Column) -> Column:
     limit = F.lit(None).cast("double")
     for pattern, bits in reversed(CLASSES):
         limit = F.when(string.rlike(pattern), bits).otherwise(limit)
+    pairs = F.regexp_count(string, F.lit(COMMON_PAIR))
+    unlike_words = string.rlike(r"^[A-Za-z]+$") & (pairs < WORDLIKE * (F.length(string) - 1))
+    limit = F.when(unlike_words, UNLIKE_WORDS).otherwise(limit)
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | string.rlike(pattern)

@@ -1,7 +1,9 @@
 """Tokens, rules, secrets, leaks and languages against plain Python, on small made-up texts."""
 
 import math
+import random
 import re
+import string
 
 import pytest
 import tiktoken
@@ -72,6 +74,18 @@ def test_secret_spans(spark):
     assert {r.id: r.s for r in found} == {0: "assign:3:23,assign:35:48", 1: "access:4:24,hex:29:57", 2: "random:7:28", 3: ""}
 
 
+def test_random_letters_and_long_words(spark):
+    # The random strings are made up for the test.
+    draw = random.Random(4)
+    made = ["".join(draw.choices(letters, k=20)) for letters in (string.ascii_lowercase, string.ascii_letters) for _ in range(200)]
+    words = """electroencephalographically Kraftfahrzeughaftpflichtversicherung anticonstitutionnellement
+        internacionalizaciones setDefaultUncaughtExceptionHandler maximumAllowedPacketSize""".split()
+    frame = spark.createDataFrame([(text,) for text in made + words], "text string")
+    found = {r.text for r in frame.filter(secret_scan.looks_random(F.col("text"))).collect()}
+    assert len(found.intersection(made)) > 0.9 * len(made)
+    assert not found.intersection(words)
+
+
 def test_leaks_with_edits(spark):
     item = "The quick brown fox jumps over the lazy dog while seven wizards brew a potion at dawn"
     near = item.replace("quick", "quack").replace("brew", "brewed").upper()
