@@ -14,9 +14,9 @@ from pricelake.workspace import stage
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the current quality policy."""
+    """Documents that pass the quality policy without a rule on repeated lines: the next stage takes out just those lines."""
     judged = quality_rules.ledger(docs)
-    return judged.filter(quality_rules.passes(F.col("rules_ledger.failures"))).select(*docs.columns)
+    return judged.filter(quality_rules.passes(F.col("rules_ledger.failures"), "2026-1")).select(*docs.columns)
 
 
 def first_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pricelake.llm import byte_bpe, decontamination, language_id, quality_model, quality_rules, secret_scan, texts, unigram_counts
 
 ODD = [
@@ -61,6 +62,12 @@ def test_ablations_count_sole_failures(spark):
     assert found == {"few_words": (2, 1), "repeated_windows": (3, 2)}
 
 
+def test_a_repeated_line_does_not_cost_the_document(spark):
+    lines = ["a short note on the weather of today", "see the next page", "see the next page"]
+    docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    assert corpus_pipeline.good_documents(spark, docs, "").count() == 1
+
+
 def test_secret_spans(spark):
     # All credentials here are made up for the test.
     rows = [
