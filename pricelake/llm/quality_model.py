@@ -14,8 +14,6 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -120,11 +118,13 @@ class Scorer:
                     weights[task, at] -= 0.1 * step / np.sqrt(slope[task, at])
         return cls(weights)
 
-    def of(self, found: list[str]) -> np.ndarray:
-        used = [slots(feature) for feature in found]
-        owner = np.repeat(np.arange(len(used)), [len(at) for at in used])
-        at = np.fromiter(chain.from_iterable(used), np.int64, len(owner))
-        return np.stack([np.bincount(owner, task[at], len(used)) for task in self.weights], axis=1)
+    def of(self, owner: np.ndarray, used: np.ndarray, count: int) -> np.ndarray:
+        """Sums of the weights that each of `count` texts uses, each weight once, as in fitting.
+
+        Each row of `used` holds the weights of a feature of text `owner`.
+        """
+        text, slot = np.divmod(np.unique(owner[:, None] * (SLOTS + 1) + used), SLOTS + 1)
+        return np.stack([np.bincount(text, task[slot], count) for task in self.weights], axis=1)
 
 
 def fit(docs: DataFrame, labels: DataFrame | None = None) -> Scorer:
@@ -166,12 +166,15 @@ def score(text: Column, scorer: Scorer) -> Column:
 
     @F.arrow_udf("junk double, abuse double")
     def scored(column: pa.Array) -> pa.Array:
-        total = [table.sums([features(text) for text in some]) for some in texts.sliced(column)]
-        chance = 1 / (1 + np.exp(-np.clip(np.concatenate([np.zeros((0, 2)), *total]) + constant, -30, 30)))
+        total = [np.zeros((0, len(TASKS)))]
+        for some in texts.sliced(column):
+            owner, at = table.places([features(text) for text in some])
+            total.append(scorer.of(owner, table.rows[at].astype(np.int64), len(some)))
+        chance = 1 / (1 + np.exp(-np.clip(np.concatenate(total), -30, 30)))
         return pa.StructArray.from_arrays([pa.array(x) for x in chance.T], list(TASKS))
 
-    constant = scorer.weights[:, -1]
-    table = texts.WordTable(partial(Scorer.of, scorer), len(TASKS))
+    # Marks use one weight, and the constant fills their second place; every text has marks.
+    table = texts.WordTable(lambda found: np.array([[*slots(feature), SLOTS][:2] for feature in found]), 2)
     return scored(text)
 
 

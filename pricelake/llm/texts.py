@@ -103,8 +103,8 @@ class WordTable:
         self.known: dict = {}
         self.rows = np.zeros((0, self.width))
 
-    def sums(self, groups: list[Collection]) -> np.ndarray:
-        """Per group of words the sum of their vectors."""
+    def places(self, groups: list[Collection]) -> tuple[np.ndarray, np.ndarray]:
+        """For each word of each group the number of the group and the word's place in `rows`."""
         distinct = set().union(*groups)
         if len(self.known) + len(new := list(distinct.difference(self.known))) > self.LIMIT:
             self.clear()
@@ -114,7 +114,11 @@ class WordTable:
             self.rows = np.concatenate([self.rows, self.compute(new)])
         sizes = [len(words) for words in groups]
         at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(groups)), np.int64, sum(sizes))
-        owner = np.repeat(np.arange(len(groups)), sizes)
+        return np.repeat(np.arange(len(groups)), sizes), at
+
+    def sums(self, groups: list[Collection]) -> np.ndarray:
+        """Per group of words the sum of their vectors."""
+        owner, at = self.places(groups)
         columns = [np.bincount(owner, self.rows[at, k], len(groups)) for k in range(self.width)]
         return np.stack(columns, axis=1)
 

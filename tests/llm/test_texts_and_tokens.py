@@ -128,3 +128,14 @@ def test_weak_labels_trust_the_reliable_labeller():
     noise = np.random.default_rng(1).random((3, 400)) < np.array([[0.02], [0.05], [0.4]])
     ballots = np.where(truth ^ noise, 1, -1).T
     assert ((quality_model.likelihoods(ballots, np.zeros(400)) > 0.5) == truth).mean() > 0.95
+
+
+def test_scores_count_each_weight_once(spark):
+    np = pytest.importorskip("numpy")
+    scorer = quality_model.Scorer(np.random.default_rng(2).normal(size=(2, quality_model.SLOTS + 1)))
+    rows = ["Wonder, wonder wonderful wonders. wondering", "one two", ""]
+    frame = spark.createDataFrame([(text,) for text in rows], "text string")
+    for row in frame.select("text", quality_model.score(F.col("text"), scorer).alias("found")).collect():
+        used = {slot for feature in quality_model.features(row.text) for slot in quality_model.slots(feature)}
+        wanted = scorer.weights[:, [*used, quality_model.SLOTS]].sum(axis=1)
+        assert np.allclose(row.found, 1 / (1 + np.exp(-wanted)))
