@@ -230,7 +230,10 @@ def connected(classes: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
-    """Per document `n_shingles` and `component_id`, the smallest id in its group; null ids stay alone."""
+    """Per document `n_shingles` and `component_id`, the smallest id in its group.
+
+    Each row with a null id stays alone, with a null `component_id`.
+    """
     signed = stage(signatures(docs.filter("doc_id is not null")).dropDuplicates(["doc_id"]), "signatures")
     same = ["n", "s1", "s2"]
     first = signed.filter("n > 0").groupBy(*same).agg(F.min("doc_id").alias("id"))
@@ -238,7 +241,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     found = connected(classes.select(F.col("doc_id").alias("id"), "keys"), docs)
     rooted = first.join(found, "id", "left").select(*same, F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "doc_id").alias("component_id")
-    return signed.drop("keys").join(rooted, same, "left").select("doc_id", F.col("n").alias("n_shingles"), component)
+    grouped = signed.drop("keys").join(rooted, same, "left").select("doc_id", F.col("n").alias("n_shingles"), component)
+    unnamed = signatures(docs.filter("doc_id is null"))
+    return grouped.union(unnamed.select("doc_id", "n", F.lit(None).cast("long")))
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -55,6 +55,12 @@ def test_empty_table(spark):
     assert found(spark, []) == {}
 
 
+def test_rows_without_an_id_stay_alone(spark):
+    frame = spark.createDataFrame([(None, "a b c"), (None, "a b c"), (None, None), (4, "a b c"), (6, "a b c")], "doc_id long, text string")
+    rows = sorted(map(str, map(tuple, ngram_join.similar_groups(frame).collect())))
+    assert rows == ["(4, 1, 4)", "(6, 1, 4)", "(None, 0, None)", "(None, 1, None)", "(None, 1, None)"]
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     rows = components(spark.createDataFrame(links, "x long, y long")).collect()
