@@ -12,8 +12,12 @@ words, or with fewer words the whole sequence as one.  A-Z count as lower case.
    and leaves a branch once what remains can't reach the similarity.
    Only classes that are not yet connected are compared, and links that connect nothing
    new are not reported.  At first each class meets the smallest one that it shares most keys with.
-   Keys whose classes are in one group then are done, and the others are compared whole.
-4. Large sets of classes are cut into chunks, and each pair of chunks is a task's work.
+   Keys whose classes are in one group then are done.
+4. The classes of the other keys are put together anew, by their rarest shingles: in an order
+   by frequency, linked sets share one of the first that a quarter of the set reaches.  So a
+   passage that many texts hold brings none of them together.  Classes that share such a
+   shingle are compared from there on, since a pair that shares an earlier one meets there.
+5. Large sets of classes are cut into chunks, and each pair of chunks is a task's work.
 
 Null texts and texts without words have an empty set and link with nothing.  Rows with one
 `doc_id` count as one document, by one of its texts.
@@ -21,12 +25,12 @@ Null texts and texts without words have an empty set and link with nothing.  Row
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm import texts
@@ -37,8 +41,8 @@ SIZE = 5
 #: Least similarity as a fraction: 3/4.
 SIMILARITY = (3, 4)
 BANDS, ROWS = 50, 3
-#: Classes in one chunk.
-CHUNK = 256
+#: Classes in one chunk.  A class counts once more for each LONG shingles, which bounds a task's memory.
+CHUNK, LONG = 256, 512
 
 _random = np.random.default_rng(11)
 _FLIP = _random.integers(0, 1 << 32, BANDS * ROWS, np.uint32)
@@ -96,12 +100,13 @@ def signatures(docs: DataFrame) -> DataFrame:
 class Tree:
     """Ascending sets as a tree of shared beginnings.
 
-    A node is (elements since its parent, depth at its end, smallest and largest set
-    below, members that end here, children).
+    A node is (elements since its parent, depth at its end, smallest size and greatest depth
+    of a set below, members that end here, children).  `sizes` count elements that the sets
+    lack because no other set has them.
     """
 
-    def __init__(self, sets: list[list[int]]):
-        self.sets = sets
+    def __init__(self, sets: list[list[int]], sizes: list[int]):
+        self.sets, self.sizes = sets, sizes
         order = sorted(range(len(sets)), key=sets.__getitem__)
         self.root = self.node(order, 0)
 
@@ -116,29 +121,29 @@ class Tree:
             same = bisect_right(longer, self.sets[longer[0]][end], key=lambda i: self.sets[i][end])
             children.append(self.node(longer[:same], end))
             longer = longer[same:]
-        sizes = [len(self.sets[i]) for i in members]
-        return first[depth:end], end, min(sizes), max(sizes), ended, children
+        smallest, deepest = min(self.sizes[i] for i in members), max(len(self.sets[i]) for i in members)
+        return first[depth:end], end, smallest, deepest, ended, children
 
     def similar(self, query: int, skip) -> Iterator[int]:
         """Members similar to member `query`, without those for which `skip` holds."""
-        own, elements = self.sets[query], set(self.sets[query])
+        own, size, elements = self.sets[query], self.sizes[query], set(self.sets[query])
         above, below = SIMILARITY
         open_nodes = [(self.root, 0)]
         while open_nodes:
-            (edge, depth, smallest, largest, ended, children), overlap = open_nodes.pop()
+            (edge, depth, smallest, deepest, ended, children), overlap = open_nodes.pop()
             if len(ended) == 1 and not children and skip(ended[0]):
                 continue
             overlap += len(elements.intersection(edge))
             left = len(own) - bisect_right(own, edge[-1]) if edge else len(own)
-            if (above + below) * (overlap + min(left, largest - depth)) < above * (len(own) + smallest):
+            if (above + below) * (overlap + min(left, deepest - depth)) < above * (size + smallest):
                 continue
             for member in ended:
-                if (above + below) * overlap >= above * (len(own) + depth) and not skip(member):
+                if (above + below) * overlap >= above * (size + self.sizes[member]) and not skip(member):
                     yield member
             open_nodes += [(child, overlap) for child in children]
 
 
-def links_within(ids: list[int], groups: list[int], sets: list[list[int]]) -> Iterator[tuple[int, int]]:
+def links_within(ids: list[int], groups: list[int], tree: Tree) -> Iterator[tuple[int, int]]:
     """Links that connect members of different groups, as few as connect them."""
     parent = {group: group for group in groups}
 
@@ -148,7 +153,6 @@ def links_within(ids: list[int], groups: list[int], sets: list[list[int]]) -> It
             parent[group] = group = parent[parent[group]]
         return group
 
-    tree = Tree(sets)
     for query in range(len(ids)):
         for other in tree.similar(query, lambda member: member >= query or root(member) == root(query)):
             if root(other) != root(query):
@@ -159,53 +163,100 @@ def links_within(ids: list[int], groups: list[int], sets: list[list[int]]) -> It
 def _join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links within each task of rows that come sorted by `task`."""
     for rows in texts.runs(batches, "task"):
-        ids, groups = rows.column("id").to_pylist(), rows.column("component").to_pylist()
-        sets = [np.frombuffer(x, np.uint64).tolist() for x in rows.column("set").to_pylist()]
-        found = list(zip(*links_within(ids, groups, sets))) or [[], []]
+        ids, groups, sizes, starts = (rows.column(name).to_pylist() for name in ("id", "component", "n", "start"))
+        sets = [elements.values.to_numpy().tolist() for elements in rows.column("set")]
+        tree = Tree([elements[bisect_left(elements, start) :] for elements, start in zip(sets, starts)], sizes)
+        found = list(zip(*links_within(ids, groups, tree))) or [[], []]
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], ["a", "b"])
 
 
 def sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The shingle sets, as packed integers, of the documents in `ids`."""
+    """The ascending shingle `set` of each document in `ids`, and its size `n`."""
 
-    @F.arrow_udf("binary")
-    def packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("array<long>")
+    def ascending(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hashes = texts.WordHashes()
         for column in batches:
-            found = [shingles(text, hashes).tobytes() for some in texts.sliced(column) for text in some]
-            yield pa.array(found, pa.binary())
+            found = [np.sort(shingles(text, hashes).view(np.int64)) for some in texts.sliced(column) for text in some]
+            yield pa.array(found, pa.list_(pa.int64()))
 
     wanted = docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id", "left_semi")
-    return wanted.dropDuplicates(["id"]).select("id", packed("text").alias("set"))
+    return wanted.dropDuplicates(["id"]).select("id", ascending("text").alias("set")).select("id", "set", F.size("set").alias("n"))
 
 
 def compare(tasks: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links among the rows (`id`, `component`) of each `task` that connect different components."""
+    """Links among the rows (`id`, `component`) of each `task` that connect different components.
+
+    Elements below a task's `start` do not count.
+    """
     together = tasks.join(sets, "id").repartition("task").sortWithinPartitions("task")
     return together.mapInArrow(_join, "a long, b long")
 
 
 def around_hubs(keyed: DataFrame) -> DataFrame:
     """Tasks in which each class meets the hub that it shares most keys with, and others of that hub."""
-    shared = keyed.filter("id != hub").groupBy("id", "hub").count()
-    nearest = shared.groupBy("id").agg(F.max(F.struct("count", "hub")).alias("most")).select("id", "most.hub")
-    parts = nearest.groupBy("hub").agg(F.ceil(F.count("*") / CHUNK).alias("parts"))
+    shared = keyed.filter("id != hub").groupBy("id", "n", "hub").count()
+    nearest = shared.groupBy("id", "n").agg(F.max(F.struct("count", "hub")).alias("most")).select("id", "n", "most.hub")
+    parts = nearest.groupBy("hub").agg(F.ceil(F.sum(_weight()) / CHUNK).alias("parts"))
     members = nearest.join(parts, "hub").select("id", "hub", F.pmod(F.xxhash64("id"), "parts").alias("part"))
     hubs = parts.select(F.col("hub").alias("id"), "hub", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    return members.union(hubs).select("id", F.col("id").alias("component"), F.xxhash64("hub", "part").alias("task"))
+    lowest = F.lit(-(1 << 63)).cast("long").alias("start")
+    return members.union(hubs).select("id", F.col("id").alias("component"), lowest, F.xxhash64("hub", "part").alias("task"))
+
+
+def _weight() -> Column:
+    """What a class counts in a chunk."""
+    return F.floor(F.col("n") / LONG) + 1
+
+
+def spanning(placed: DataFrame) -> DataFrame:
+    """The keys whose classes lie in several components."""
+    ends = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return ends.filter("low < high").select("key")
+
+
+def by_frequency(sets: DataFrame) -> DataFrame:
+    """The sets without elements that no other one has, in ascending order of frequency.
+
+    An element's upper bits hold the order of magnitude of its frequency, the others its hash.
+    """
+    each = sets.select("id", "n", F.explode("set").alias("shingle"))
+    common = each.groupBy("shingle").agg(F.count("*").alias("sets")).filter("sets > 1")
+    magnitude = F.least(F.floor(F.log2("sets")), F.lit(31)).cast("long")
+    placed = F.shiftleft(magnitude, 58).bitwiseOR(F.shiftrightunsigned("shingle", 6))
+    ordered = each.join(common.select("shingle", placed.alias("element")), "shingle")
+    return ordered.groupBy("id", "n").agg(F.sort_array(F.collect_list("element")).alias("set"))
+
+
+def rarest(sets: DataFrame) -> DataFrame:
+    """One `key` for each shingle by which a class can first meet a linked one.
+
+    Linked sets share `least` elements or more, so that one of these is among all but the
+    last `least - 1` elements of either set.
+    """
+    above, below = SIMILARITY
+    least = F.ceil(F.col("n") * above / below)
+    early = F.slice("set", F.lit(1), F.greatest(F.size("set") - least + 1, F.lit(0)).cast("int"))
+    return sets.select("id", "n", F.explode(early).alias("key"))
 
 
 def not_yet_connected(keyed: DataFrame, found: DataFrame) -> DataFrame:
-    """Tasks that compare all classes of each key that lie in different components."""
-    component = F.coalesce("component", "id").alias("component")
-    placed = keyed.join(found, "id", "left").select("key", "id", component)
-    several = placed.groupBy("key").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.bit_xor(F.xxhash64("id")).alias("members")
+    """Tasks that compare all classes of each key that lie in different components.
+
+    A component larger than a chunk is dealt to chunks of its own; they need not meet each other.
+    """
+    placed = keyed.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    there = placed.groupBy("key", "component").agg(F.sum(_weight()).alias("weight"), F.bit_xor(F.xxhash64("id")).alias("ids"))
+    small = F.when(F.col("weight") <= CHUNK, F.col("weight"))
+    whole = there.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.bit_xor("ids").alias("ids"), F.sum(small).alias("small")
     )
-    several = several.filter("low < high").groupBy("members").agg(F.min("key").alias("key")).select("key")
-    # Neighbours in this order are mostly in one component, and chunks within one need no comparison.
-    in_order = F.row_number().over(Window.partitionBy("key").orderBy("component", "id"))
-    placed = placed.join(several, "key", "left_semi").withColumn("part", F.floor((in_order - 1) / CHUNK))
+    # Of keys with the same classes the first in order is enough.
+    first = whole.filter("low < high").groupBy("ids").agg(F.min(F.struct("key", "small")).alias("first")).select("first.*")
+    large = F.xxhash64("component", F.pmod(F.xxhash64("id"), F.ceil(F.col("weight") / CHUNK)))
+    dealt = F.pmod(F.xxhash64("component"), F.ceil(F.col("small") / CHUNK))
+    part = F.when(F.col("weight") > CHUNK, large).otherwise(dealt).alias("part")
+    placed = placed.join(there.drop("ids"), ["key", "component"]).join(first, "key").select("id", "component", "key", part)
     chunks = placed.groupBy("key", "part").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     a, b = chunks.alias("a"), chunks.alias("b")
     mixed = F.least("a.low", "b.low") < F.greatest("a.high", "b.high")
@@ -215,17 +266,21 @@ def not_yet_connected(keyed: DataFrame, found: DataFrame) -> DataFrame:
         F.xxhash64("a.key", "a.part", "b.part").alias("task"),
         F.explode(F.array_distinct(F.array("a.part", "b.part"))).alias("part"),
     )
-    return placed.join(sides, ["key", "part"]).select("id", "component", "task")
+    return placed.join(sides, ["key", "part"]).select("id", "component", F.col("key").alias("start"), "task")
 
 
 def connected(classes: DataFrame, docs: DataFrame) -> DataFrame:
-    """`id` and `component` of the classes (`id`, `keys`) that link with another one."""
-    keyed = classes.select("id", F.explode("keys").alias("key"))
-    common = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("hub")).filter("n > 1")
-    keyed = stage(keyed.join(common.drop("n"), "key"), "shared-keys")
+    """`id` and `component` of the classes (`id`, `n`, `keys`) that link with another one."""
+    keyed = classes.select("id", "n", F.explode("keys").alias("key"))
+    common = keyed.groupBy("key").agg(F.count("*").alias("classes"), F.min("id").alias("hub")).filter("classes > 1")
+    keyed = stage(keyed.join(common.drop("classes"), "key"), "shared-keys")
     sets = stage(sets_of(docs, keyed.select("id").distinct()), "shingle-sets")
     first = stage(compare(around_hubs(keyed), sets), "hub-links")
-    rest = compare(not_yet_connected(keyed, components(first)), sets)
+    found = stage(components(first), "hub-groups")
+    placed = keyed.join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    open_ids = placed.join(spanning(placed), "key", "left_semi").select("id").distinct()
+    ordered = stage(by_frequency(sets.join(open_ids, "id", "left_semi")), "ordered-sets")
+    rest = compare(not_yet_connected(stage(rarest(ordered), "rare-shingles"), found), ordered)
     return components(first.union(rest))
 
 
@@ -238,7 +293,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     same = ["n", "s1", "s2"]
     first = signed.filter("n > 0").groupBy(*same).agg(F.min("doc_id").alias("id"))
     classes = signed.join(first.select("id"), F.col("doc_id") == F.col("id"), "left_semi")
-    found = connected(classes.select(F.col("doc_id").alias("id"), "keys"), docs)
+    found = connected(classes.select(F.col("doc_id").alias("id"), "n", "keys"), docs)
     rooted = first.join(found, "id", "left").select(*same, F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "doc_id").alias("component_id")
     grouped = signed.drop("keys").join(rooted, same, "left").select("doc_id", F.col("n").alias("n_shingles"), component)
