@@ -43,6 +43,8 @@ SIMILARITY = (3, 4)
 BANDS, ROWS = 50, 3
 #: Classes in one chunk.  A class counts once more for each LONG shingles, which bounds a task's memory.
 CHUNK, LONG = 256, 512
+#: Slots of the table of frequencies, a power of two.
+SLOTS = 1 << 18
 
 _random = np.random.default_rng(11)
 _FLIP = _random.integers(0, 1 << 32, BANDS * ROWS, np.uint32)
@@ -101,8 +103,8 @@ class Tree:
     """Ascending sets as a tree of shared beginnings.
 
     A node is (elements since its parent, depth at its end, smallest size and greatest depth
-    of a set below, members that end here, children).  `sizes` count elements that the sets
-    lack because no other set has them.
+    of a set below, members that end here, children).  `sizes` also count elements that were
+    left out of the sets.
     """
 
     def __init__(self, sets: list[list[int]], sizes: list[int]):
@@ -215,17 +217,38 @@ def spanning(placed: DataFrame) -> DataFrame:
     return ends.filter("low < high").select("key")
 
 
-def by_frequency(sets: DataFrame) -> DataFrame:
-    """The sets without elements that no other one has, in ascending order of frequency.
+def magnitudes(sets: DataFrame) -> np.ndarray:
+    """The order of magnitude of how often shingles occur, by the last bits of their hash.
 
-    An element's upper bits hold the order of magnitude of its frequency, the others its hash.
+    The table has one size whatever the number of sets.
     """
-    each = sets.select("id", "n", F.explode("set").alias("shingle"))
-    common = each.groupBy("shingle").agg(F.count("*").alias("sets")).filter("sets > 1")
-    magnitude = F.least(F.floor(F.log2("sets")), F.lit(31)).cast("long")
-    placed = F.shiftleft(magnitude, 58).bitwiseOR(F.shiftrightunsigned("shingle", 6))
-    ordered = each.join(common.select("shingle", placed.alias("element")), "shingle")
-    return ordered.groupBy("id", "n").agg(F.sort_array(F.collect_list("element")).alias("set"))
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            total += np.bincount(batch.column("set").flatten().to_numpy() & (SLOTS - 1), minlength=SLOTS)
+        slots = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], ["slot", "times"])
+
+    found = sets.select("set").mapInArrow(tally, "slot long, times long").groupBy("slot").agg(F.sum("times").alias("times")).toArrow()
+    table = np.zeros(SLOTS, np.uint64)
+    table[found.column("slot").to_numpy()] = np.log2(found.column("times").to_numpy()).astype(np.uint64)
+    return table
+
+
+def by_frequency(sets: DataFrame) -> DataFrame:
+    """The sets in ascending order of frequency: an element's upper bits hold its magnitude, the others its hash."""
+    table = magnitudes(sets)
+
+    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ordered = []
+            for elements in batch.column("set"):
+                found = elements.values.to_numpy()
+                ordered.append(np.sort((table[found & (SLOTS - 1)] << np.uint64(58)) | (found.view(np.uint64) >> np.uint64(6))).view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(ordered, pa.list_(pa.int64())), batch.column("n")], ["id", "set", "n"])
+
+    return sets.select("id", "set", "n").mapInArrow(order, "id long, set array<long>, n int")
 
 
 def rarest(sets: DataFrame) -> DataFrame:
@@ -236,8 +259,8 @@ def rarest(sets: DataFrame) -> DataFrame:
     """
     above, below = SIMILARITY
     least = F.ceil(F.col("n") * above / below)
-    early = F.slice("set", F.lit(1), F.greatest(F.size("set") - least + 1, F.lit(0)).cast("int"))
-    return sets.select("id", "n", F.explode(early).alias("key"))
+    keyed = sets.select("id", "n", F.explode(F.slice("set", F.lit(1), (F.col("n") - least + 1).cast("int"))).alias("key"))
+    return keyed.join(keyed.groupBy("key").count().filter("count > 1").select("key"), "key")
 
 
 def not_yet_connected(keyed: DataFrame, found: DataFrame) -> DataFrame:
