@@ -1,47 +1,40 @@
-"""Dense, ordered surrogate ids without a global window over the rows.
+"""Dense, ordered surrogate ids without a window over the rows.
 
-Rows are counted per group (an asset, a batch), the counts get running
-offsets over the small per-group table, and each row's id is
-`start + offset + row_number()` within its group.  Only the per-group table is
-ordered globally; the rows are numbered inside their own group partitions.
-
-A group may be cut further by a `split` value that never decreases along the
-row order (the year of a price date, say), so a very large group is numbered
-in several tasks instead of one; the ids are the same either way.
+The rows are dealt to ranges of their order and sorted within each range.  A range's ids
+continue where those of the range before end, so only one count for each range is summed up
+outside of the tasks.  A range holds about as many rows as any other, however many of them
+belong to one asset.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.workspace import stage
+
 
-def number_rows(
-    df: DataFrame,
-    group: str | list[str],
-    order: list[str | Column],
-    start: Column | int,
-    name: str,
-    split: Column | None = None,
-) -> DataFrame:
-    """Add `name` = start + 1, start + 2, ... ordered by (*group, *order).
+def number_rows(df: DataFrame, order: list[str], start: Column | int, name: str) -> DataFrame:
+    """Add `name` = start + 1, start + 2, ... in ascending `order`.
 
-    `split`, if given, must not decrease along `order` within a group.
+    The dealt rows are written once: ranges are chosen by a sample, and counts and ids must
+    come from the same ones.
     """
-    group = [group] if isinstance(group, str) else list(group)
-    if split is not None:
-        df = df.withColumn("_split", split)
-        group = [*group, "_split"]
-    counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(*group).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(*group).orderBy(*order)
-    start_col = start if isinstance(start, Column) else F.lit(start)
+    # This built-in holds the range's number in its upper bits and the row's place in the lower 33.
+    dealt = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id())
+    dealt = stage(dealt, "numbered-ranges")
+    part = F.shiftright("_at", 33)
+    sizes = sorted(dealt.groupBy(part.alias("part")).count().collect())
+    before = accumulate((size for _, size in sizes), initial=0)
+    offsets = dealt.sparkSession.createDataFrame([(i, n) for (i, _), n in zip(sizes, before)], "_part long, _before long")
+    first = start if isinstance(start, Column) else F.lit(start)
+    place = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)) + 1
     return (
-        df.withColumn("_rn", F.row_number().over(within))
-        .join(offsets, group)
-        .withColumn(name, (start_col + F.col("_offset") + F.col("_rn")).cast("long"))
-        .drop("_rn", "_offset", "_split")
+        dealt.join(F.broadcast(offsets), part == F.col("_part"))
+        .withColumn(name, (first + F.col("_before") + place).cast("long"))
+        .drop("_at", "_part", "_before")
     )
 
 

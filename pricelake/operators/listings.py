@@ -142,12 +142,11 @@ def accepted_event_records(listings: DataFrame) -> DataFrame:
 
 def number_events(records: DataFrame, events: DataFrame) -> DataFrame:
     """New event ids above every stored id, consecutive by batch, date, name, type."""
-    return number_rows(
-        records, "batch_id", ["event_date", "event_name", "event_type"], max_id(events, "event_id"), "event_id"
-    ).select(*schemas.MARKET_EVENTS.fieldNames())
+    order = ["batch_id", "event_date", "event_name", "event_type"]
+    return number_rows(records, order, max_id(events, "event_id"), "event_id")
 
 
 def load_event_listings(listings: DataFrame, events: DataFrame) -> DataFrame:
     """The event table after appending every accepted batch with new ids."""
-    added = number_events(accepted_event_records(listings), events)
+    added = number_events(accepted_event_records(listings), events).drop("batch_id")
     return events.select(*schemas.MARKET_EVENTS.fieldNames()).unionByName(added)

@@ -1,8 +1,7 @@
 """Numbering, appending and upserting price batches.
 
 The batch is `conform_price_types` output.  Ids of new rows continue above
-the stored maximum, in (coin_id, price_date) order, numbered per asset (see
-`ids.number_rows`).  An upsert replaces the six measures of stored keys,
+the stored maximum, in (coin_id, price_date) order (see `ids.number_rows`).  An upsert replaces the six measures of stored keys,
 keeps their ids, and inserts new keys; rows for unknown assets or with
 overflowing values are quarantined.
 """
@@ -28,9 +27,7 @@ def insertable(batch: DataFrame, prices: DataFrame, coins: DataFrame) -> DataFra
 
 
 def number_prices(rows: DataFrame, prices: DataFrame) -> DataFrame:
-    return number_rows(
-        rows, "coin_id", ["price_date"], max_id(prices, "price_id"), "price_id", split=F.year("price_date")
-    )
+    return number_rows(rows, ["coin_id", "price_date"], max_id(prices, "price_id"), "price_id")
 
 
 def assign_price_ids(batch: DataFrame, prices: DataFrame, coins: DataFrame) -> DataFrame:
@@ -103,12 +100,7 @@ def replay_changes(day_batches: DataFrame, prices: DataFrame, coins: DataFrame)
     rows = good.join(first, keys).join(prices.select(*keys, "price_id"), keys, "left")
     is_insert = F.col("price_id").isNull() & (F.col("load_day") == F.col("first_day"))
     inserts = number_rows(
-        rows.where(is_insert).select(*keys, "load_day"),
-        ["load_day", "coin_id"],
-        ["price_date"],
-        max_id(prices, "price_id"),
-        "new_id",
-        split=F.year("price_date"),
+        rows.where(is_insert).select(*keys, "load_day"), ["load_day", *keys], max_id(prices, "price_id"), "new_id"
     ).select(*keys, "new_id")
     return (
         rows.join(inserts, keys, "left")

@@ -42,10 +42,9 @@ def _counts(df: DataFrame, key: str, value: str = "n") -> dict:
 
 
 def reset_tables(spark: SparkSession, store_root: str) -> Store:
-    """Create the three stored tables, empty, in a new store folder."""
+    """Make the three stored tables empty, in a new store or an existing one."""
     store = Store(spark, store_root)
-    for name, schema in schemas.STORED.items():
-        store.create(name, schema)
+    store.switch_to(store.new_generation())
     return store
 
 
@@ -84,8 +83,8 @@ def upsert_daily_prices(spark: SparkSession, landed_root: str, store_root: str)
     store = Store(spark, store_root)
     ohlc, market = tables.ohlc_responses(spark, landed_root), tables.market_responses(spark, landed_root)
     batch = stage(price_batch(spark, landed_root), "batch")
-    prices, coins = store.prices(), store.read("coins")
-    changes = stage(loading.upsert_changes(batch, prices, coins), "changes")
+    coins = store.read("coins")
+    changes = stage(loading.upsert_changes(batch, store.known_prices(), coins), "changes")
     store.append_price_changes(changes)
     counts = _counts(changes, "change")
     return LoadReport(
@@ -116,11 +115,12 @@ def replay_price_loads(spark: SparkSession, landed_root: str, store_root: str) -
     # Every day's changes follow from one pass; they are staged once,
     # partitioned by day, so each day's commit reads only its own partition.
     staged = scratch_dir(spark, "replay-changes")
-    found = loading.replay_changes(days, store.prices(), store.read("coins"))
+    found = loading.replay_changes(days, store.known_prices(), store.read("coins"))
     found.withColumn("day", F.col("load_day")).write.partitionBy("day").parquet(staged)
     changes = spark.read.schema(found.withColumn("day", F.col("load_day")).schema).parquet(staged)
-    for (day,) in changes.select("day").distinct().orderBy("day").collect():
-        store.append_price_changes(changes.where(F.col("day") == F.lit(day)), day)
+    days = changes.select("day").distinct().orderBy("day").collect()
+    for version, (day,) in enumerate(days, store.last_version() + 1):
+        store.append_price_changes(changes.where(F.col("day") == F.lit(day)), day, version)
     return (
         changes.groupBy("load_day")
         .agg(F.count_if(F.col("change") == "insert").alias("inserted"), F.count_if(F.col("change") == "update").alias("updated"))
@@ -154,15 +154,40 @@ def load_event_listings(spark: SparkSession, listings_root: str, store_root: str
     return LoadReport(rows_written=added.count(), violations=report, per_batch=_counts(accepted, "batch_id"))
 
 
-def initial_load(spark: SparkSession, landed_root: str, store_root: str) -> dict[str, LoadReport]:
-    """Reset the three tables in a new store, then load assets, events and prices.
+def rebuild_store(
+    spark: SparkSession, landed_root: str, store_root: str, seed_root: str | None = None
+) -> dict[str, LoadReport]:
+    """Load assets, events and prices anew, in place of all rows of an existing store.
 
-    Price rows of unknown assets or with values that do not fit are set aside
-    (`violations` of the price report); all others are loaded.
+    The assets and events start from those of `seed_root`, if given.  Price rows of unknown
+    assets or with values that do not fit are set aside (`violations` of the price report),
+    failed polls are skipped, and all other rows are loaded with ids from 1 on, by asset and
+    date.  The tables are filled aside and take the place of the old ones at the end, all at
+    once; a run that stops before leaves the store as it was.
     """
-    reset_tables(spark, store_root)
-    return {
-        "coins": load_coin_listings(spark, landed_root, store_root),
-        "market_events": load_event_listings(spark, landed_root, store_root),
-        "daily_prices": upsert_daily_prices(spark, landed_root, store_root),
+    store = Store(spark, store_root)
+    fresh = store.new_generation()
+    for name in ("coins", "market_events") if seed_root else ():
+        fresh.append(name, tables.read_table(spark, seed_root, name))
+    reports = {
+        "coins": load_coin_listings(spark, landed_root, fresh.root),
+        "market_events": load_event_listings(spark, landed_root, fresh.root),
     }
+    batch, coins, prices = stage(price_batch(spark, landed_root), "batch"), fresh.read("coins"), fresh.read("daily_prices")
+    rows = loading.number_prices(loading.insertable(batch, prices, coins), prices)
+    fresh.append("daily_prices", rows)
+    written = fresh.read("daily_prices").count()
+    ohlc, market = tables.ohlc_responses(spark, landed_root), tables.market_responses(spark, landed_root)
+    reports["daily_prices"] = LoadReport(
+        rows_written=written,
+        violations=loading.quarantined(batch, coins),
+        skipped=ingest.failed_polls(ohlc, market),
+        inserted=written,
+    )
+    store.switch_to(fresh)
+    return reports
+
+
+def initial_load(spark: SparkSession, landed_root: str, store_root: str) -> dict[str, LoadReport]:
+    """Empty the three tables of a new or existing store, then load assets, events and prices."""
+    return rebuild_store(spark, landed_root, store_root)

@@ -8,9 +8,9 @@ so far.  Each newly complete poll is then decoded, merged, de-duplicated and
 conformed like the batch load.  Per (coin_id, price_date)
 the store remembers the poll that last won the key (`fetched_at`, then
 `poll_id`), so a late-landed older poll never overwrites a newer one, and a
-repeated landed row changes nothing.  Winning rows go to a change log
-under the stream's own state folder: updates keep the stored id, new keys get
-ids above the current maximum.  A winning row that cannot be stored (unknown asset,
+repeated landed row changes nothing.  Winning rows go to the store's own change
+log, tagged with the micro-batch, which a repeated micro-batch finds there: updates keep the
+stored id, and new keys get ids above all that were ever given.  A winning row that cannot be stored (unknown asset,
 overflowing value) is quarantined; the key then shows what it showed before
 any poll wrote it, exactly as a one-shot upsert over all polls would.
 """
@@ -70,23 +70,25 @@ def _price_step(spark: SparkSession, log: EpochLog, store: Store, micro: DataFra
             "newer-rows",
         )
         coins = store.read("coins")
-        current = _current_prices(store, log)
-        changes = loading.upsert_changes(newer, current, coins)
+        known = store.known_prices()
+        changes = loading.upsert_changes(newer, known, coins)
         # A new winner that cannot be stored puts the key back as it was
-        # before any poll wrote it: the base row, or no row at all.
+        # before this stream wrote it: the earlier row, or no row at all.
         blocked = newer.where(F.col("overflow")).join(coins.select("coin_id"), "coin_id", "left_semi").select(*keys)
-        base = store.read("daily_prices")
+        base = store.prices_without(log.root)
         restored = base.join(blocked, keys, "left_semi").withColumn("change", F.lit("restore"))
         dropped = (
             blocked.join(base.select(*keys), keys, "left_anti")
-            .join(current.select(*keys, "price_id"), keys)
+            .join(known.select(*keys, "price_id"), keys)
             .select(
                 "price_id", *keys, *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.DAILY_PRICES.fields[3:]]
             )
             .withColumn("change", F.lit("delete"))
         )
         out = changes.unionByName(restored).unionByName(dropped.select(*changes.columns))
-        log.write("changes", out, epoch, attempt)
+        tag = f"{log.root}/{epoch}"
+        if not store.has_change_tag(tag):
+            store.append_price_changes(stage(out, "stream-changes"), tag=tag)
         log.write("winners", newer.select(*keys, "fetched_at", "poll_id"), epoch, attempt)
         log.write("quarantine", loading.quarantined(newer, coins), epoch, attempt)
     log.write("applied", closed, epoch, attempt)
@@ -94,23 +96,6 @@ def _price_step(spark: SparkSession, log: EpochLog, store: Store, micro: DataFra
     log.commit(epoch, attempt)
 
 
-def _current_prices(store: Store, log: EpochLog) -> DataFrame:
-    cols = schemas.DAILY_PRICES.fieldNames()
-    changes = log.rows("changes", ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in schemas.DAILY_PRICES.fields]) + ", change string")
-    return merge_changes(store.read("daily_prices"), changes, cols)
-
-
-def merge_changes(base: DataFrame, changes: DataFrame, cols: list[str]) -> DataFrame:
-    """Base rows overlaid with the newest change per key; 'delete' removes a key."""
-    latest = (
-        changes.groupBy("coin_id", "price_date")
-        .agg(F.max_by(F.struct(*cols, "change"), "epoch").alias("r"))
-        .select(*[F.col(f"r.{c}").alias(c) for c in (*cols, "change")])
-    )
-    kept = base.select(*cols).join(latest.select("coin_id", "price_date"), ["coin_id", "price_date"], "left_anti")
-    return kept.select(*cols).unionByName(latest.where(F.col("change") != "delete").select(*cols))
-
-
 def start_price_responses(
     spark: SparkSession, ohlc_dir: str, market_dir: str, state_dir: str, store_root: str, max_files: int | None = None
 ):
@@ -134,10 +119,6 @@ def start_price_responses(
     )
 
 
-def prices_after_stream(spark: SparkSession, state_dir: str, store_root: str) -> DataFrame:
-    return _current_prices(Store(spark, store_root), EpochLog(spark, f"{state_dir}/tables"))
-
-
 def quarantined_after_stream(spark: SparkSession, state_dir: str) -> DataFrame:
     """Winning rows that cannot be stored, with the reason; rows that a newer poll replaced are left out."""
     log = EpochLog(spark, f"{state_dir}/tables")

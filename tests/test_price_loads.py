@@ -3,10 +3,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.errors import AnalysisException
 
 import brute_ingest as bi
 import compare
 from pricelake import schemas
+from pricelake.operators.listings import load_coin_listings as load_coins
 from pricelake.plans import analytics, ingestion
 from pricelake.plans import loading as jobs
 from pricelake.sources import tables
@@ -164,3 +166,37 @@ def test_load_price_batch_appends_clean_batch(spark, tmp_path):
     again = jobs.load_price_batch(spark, str(landed), store.root)
     assert not again.accepted
     assert {r.rule for r in again.violations.collect()} == {"unique"}
+
+
+def test_rebuild_replaces_a_store_with_upserts(spark, landed, tmp_path):
+    root, *_ = landed
+    store = _store(spark, root, tmp_path)
+    jobs.upsert_daily_prices(spark, root, store.root)
+    # An earlier job's rows, which no feed has.
+    old = [(10**6, "bitcoin", dt.date(1999, 1, 1), *[None] * 6)]
+    Store(spark, store.root).append("daily_prices", spark.createDataFrame(old, schemas.DAILY_PRICES))
+    expected = None
+    for _ in range(2):
+        reports = jobs.rebuild_store(spark, root, store.root, seed_root=root)
+        rows = sorted(tuple(r) for r in tables.daily_prices(spark, store.root).collect())
+        coins = {r.coin_id for r in tables.coins(spark, store.root).collect()}
+        batch = [tuple(r) for r in jobs.price_batch(spark, root).collect()]
+        good = sorted(r[:-1] for r in batch if r[0] in coins and not r[-1])
+        assert rows == [(i, *r) for i, r in enumerate(good, 1)] and rows
+        assert reports["daily_prices"].rows_written == len(rows)
+        assert reports["daily_prices"].violations.count() == len(batch) - len(rows)
+        assert expected in (None, rows)
+        expected = rows
+    loaded = load_coins(tables.coin_listings(spark, root), tables.coins(spark, root))
+    assert coins == {r.coin_id for r in loaded.collect()}
+    assert sum(r[1] for r in analytics.data_coverage(spark, store.root).collect()) == len(rows)
+
+
+def test_a_stopped_rebuild_leaves_the_store_as_it_was(spark, landed, tmp_path):
+    root, *_ = landed
+    store = _store(spark, root, tmp_path)
+    before = sorted(map(tuple, tables.daily_prices(spark, store.root).collect()))
+    store.new_generation()
+    with pytest.raises(AnalysisException):
+        jobs.rebuild_store(spark, str(tmp_path / "nowhere"), store.root)
+    assert sorted(map(tuple, tables.daily_prices(spark, store.root).collect())) == before != []
