@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake import schemas
+from pricelake.functions.dates import utc_date_of
 from pricelake.sources import responses
 
 
@@ -140,3 +141,8 @@ def conform_price_types(deduped: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     for f in flags[1:]:
         overflow = overflow | f
     return deduped.select("coin_id", "price_date", *keep, *cols, overflow.alias("overflow"))
+
+
+def failed_poll_summary(failed: DataFrame) -> DataFrame:
+    """Number of skipped polls (`failed_polls`) per UTC fetch date and reason."""
+    return failed.groupBy(utc_date_of(F.col("fetched_at")).alias("fetch_date"), "reason").agg(F.count("*").alias("n_polls"))

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.numeric import round_double
-from pricelake.functions.series import as_double, over_series, pct_change, pct_change_rounded, prev_close, running_peak
+from pricelake.functions.series import as_double, over_series, pct_change, pct_change_rounded, prev_close, running_peak, trailing
 from pricelake.operators.assets import with_assets
+from pricelake.operators.returns import daily_returns
 
 PERIODS_PER_YEAR = 365
 
@@ -117,3 +118,11 @@ def risk_report(prices: DataFrame, coins: DataFrame, periods: int = PERIODS_PER_
         )
         .orderBy(F.asc_nulls_last("name"))
     )
+
+
+def rolling_volatility(prices: DataFrame, window: int = 30) -> DataFrame:
+    """Per row the sample standard deviation of the last `window` returns, NULL unless all are there."""
+    rets = daily_returns(prices)
+    ret, rows = F.col("daily_return_pct"), trailing(window)
+    spread = F.when(F.min(ret).over(rows) == F.max(ret).over(rows), F.lit(0.0)).otherwise(F.stddev_samp(ret).over(rows))
+    return rets.select("coin_id", "price_date", F.when(F.count(ret).over(rows) == window, spread).alias("vol30"))

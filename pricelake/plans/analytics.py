@@ -6,7 +6,7 @@ Each function takes a SparkSession and the folder holding `coins`,
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelake.operators import dashboard, events, quantiles, returns, risk, scorecard, summary, trend
+from pricelake.operators import calendar, correlation, dashboard, events, market, quantiles, returns, risk, scorecard, summary, trend
 from pricelake.sources import tables
 
 
@@ -124,3 +124,23 @@ def quote_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def event_listing(spark: SparkSession, root: str) -> DataFrame:
     return events.event_listing(tables.market_events(spark, root))
+
+
+def return_correlations(spark: SparkSession, root: str) -> DataFrame:
+    return correlation.return_correlations(tables.daily_prices(spark, root))
+
+
+def market_index(spark: SparkSession, root: str) -> DataFrame:
+    return market.market_index(tables.daily_prices(spark, root), tables.coins(spark, root))
+
+
+def period_candles(spark: SparkSession, root: str) -> DataFrame:
+    return calendar.period_candles(tables.daily_prices(spark, root))
+
+
+def price_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return calendar.price_gaps(tables.daily_prices(spark, root))
+
+
+def rolling_volatility(spark: SparkSession, root: str) -> DataFrame:
+    return risk.rolling_volatility(tables.daily_prices(spark, root))

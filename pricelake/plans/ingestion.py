@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelake.operators import constraints, ingest, listings, loading
+from pricelake.operators import constraints, history, ingest, listings, loading
 from pricelake.sources import responses, tables
+from pricelake.workspace import scratch_dir
 
 
 def decode_ohlc_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -54,3 +55,14 @@ def check_coin_listings(spark: SparkSession, root: str) -> DataFrame:
 
 def check_event_listings(spark: SparkSession, root: str) -> DataFrame:
     return listings.check_event_listings(tables.event_listings(spark, root))
+
+
+def failed_poll_summary(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.failed_poll_summary(failed_polls(spark, root))
+
+
+def price_revisions(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write the history of the feed's values to `path`, or a new folder, and read it back."""
+    path = path or scratch_dir(spark, "price-revisions")
+    history.price_revisions(merge_price_feeds(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)

@@ -1,6 +1,7 @@
 """Ingestion steps against a naive Python statement of them, plus a hand fixture."""
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -138,3 +139,28 @@ def test_a_market_body_is_one_json_object(spark):
     unusable = [f"{POINTS} more", f"{POINTS},{POINTS}", f"[{POINTS}]", POINTS[:-1], "null", None, POINTS.replace("5", '"NaN"')]
     found = responses.decode_market_responses(_landed(spark, [POINTS, *unusable])).collect()
     assert [(r.poll_id, r.volume, r.market_cap) for r in found] == [(0, 5.0, 6.0)]
+
+
+def test_price_revisions_replay_every_moment(spark, landed):
+    root, ohlc, market = landed
+    told = {}
+    for row in bi.merge(ohlc, market):
+        told.setdefault((row[1], row[3]), []).append(row)
+    expected = []
+    for key, rows in told.items():
+        moments = sorted({row[2] for row in rows})
+        values = [bi.dedupe([row for row in rows if row[2] <= moment])[0][3:] for moment in moments]
+        kept = [i for i, value in enumerate(values) if i == 0 or value != values[i - 1]]
+        ends = [moments[i] for i in kept[1:]] + [None]
+        # The plain rows have open, high, low and close in this order, too.
+        expected += [(*key, moments[i], end, *values[i]) for i, end in zip(kept, ends)]
+    found = ingestion.price_revisions(spark, root)
+    _same(found, expected)
+    current = found.filter("valid_to is null").drop("valid_from", "valid_to")
+    _same(current, [tuple(r) for r in ingestion.dedupe_daily_prices(spark, root).drop("poll_id").collect()])
+
+
+def test_failed_poll_summary(spark, landed):
+    root, ohlc, market = landed
+    counts = Counter((fetched.date(), reason) for _, _, fetched, reason in bi.failed(ohlc, market))
+    _same(ingestion.failed_poll_summary(spark, root), [(*key, n) for key, n in counts.items()])
