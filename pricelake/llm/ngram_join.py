@@ -45,6 +45,8 @@ BANDS, ROWS = 50, 3
 CHUNK, LONG = 256, 512
 #: Slots of the table of frequencies, a power of two.
 SLOTS = 1 << 18
+#: Most bits, as a power of two, of the filter for documents to compare: 16 MB.
+FILTER = 27
 
 _random = np.random.default_rng(11)
 _FLIP = _random.integers(0, 1 << 32, BANDS * ROWS, np.uint32)
@@ -172,18 +174,45 @@ def _join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], ["a", "b"])
 
 
+def _slots(ids: pa.Array, bits: int) -> np.ndarray:
+    """A place among 2**bits for each id."""
+    return (texts.mix(ids.fill_null(0).to_numpy().view(np.uint64)) >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def filter_of(ids: DataFrame) -> np.ndarray:
+    """Bits that are set for the ids and for a few others, FILTER bits at most."""
+    bits = min(FILTER, max(16, (16 * ids.count()).bit_length()))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(_slots(batch.column("id"), bits)))], ["slot"])
+
+    slots = ids.mapInArrow(place, "slot long")
+    found = slots.groupBy(F.expr("slot div 8").alias("byte")).agg(F.expr("bit_or(shiftleft(1, int(slot % 8)))").alias("bits")).toArrow()
+    out = np.zeros(1 << (bits - 3), np.uint8)
+    out[found.column("byte").to_numpy()] = found.column("bits").to_numpy()
+    return out
+
+
 def sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The ascending shingle `set` of each document in `ids`, and its size `n`."""
+    """The ascending shingle `set` of each document in `ids`, and its size `n`.
 
-    @F.arrow_udf("array<long>")
-    def ascending(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    A filter of bounded size leaves out most other documents where they are read, so that
+    no text is moved; the join then decides.
+    """
+    wanted = filter_of(ids)
+    bits = len(wanted).bit_length() + 2
+
+    def ascending(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = texts.WordHashes()
-        for column in batches:
-            found = [np.sort(shingles(text, hashes).view(np.int64)) for some in texts.sliced(column) for text in some]
-            yield pa.array(found, pa.list_(pa.int64()))
+        for batch in batches:
+            slots = _slots(batch.column("doc_id"), bits)
+            some = batch.filter(pa.array((wanted[slots >> 3] >> (slots & 7) & 1).astype(bool)))
+            found = [np.sort(shingles(text, hashes).view(np.int64)) for part in texts.sliced(some.column("text")) for text in part]
+            yield pa.RecordBatch.from_arrays([some.column("doc_id"), pa.array(found, pa.list_(pa.int64()))], ["id", "set"])
 
-    wanted = docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id", "left_semi")
-    return wanted.dropDuplicates(["id"]).select("id", ascending("text").alias("set")).select("id", "set", F.size("set").alias("n"))
+    found = docs.select("doc_id", "text").mapInArrow(ascending, "id long, set array<long>")
+    return found.join(ids, "id", "left_semi").dropDuplicates(["id"]).select("id", "set", F.size("set").alias("n"))
 
 
 def compare(tasks: DataFrame, sets: DataFrame) -> DataFrame:
@@ -195,10 +224,11 @@ def compare(tasks: DataFrame, sets: DataFrame) -> DataFrame:
     return together.mapInArrow(_join, "a long, b long")
 
 
-def around_hubs(keyed: DataFrame) -> DataFrame:
+def around_hubs(keyed: DataFrame, sets: DataFrame) -> DataFrame:
     """Tasks in which each class meets the hub that it shares most keys with, and others of that hub."""
-    shared = keyed.filter("id != hub").groupBy("id", "n", "hub").count()
-    nearest = shared.groupBy("id", "n").agg(F.max(F.struct("count", "hub")).alias("most")).select("id", "n", "most.hub")
+    shared = keyed.filter("id != hub").groupBy("id", "hub").count()
+    nearest = shared.groupBy("id").agg(F.max(F.struct("count", "hub")).alias("most")).select("id", "most.hub")
+    nearest = nearest.join(sets.select("id", "n"), "id")
     parts = nearest.groupBy("hub").agg(F.ceil(F.sum(_weight()) / CHUNK).alias("parts"))
     members = nearest.join(parts, "hub").select("id", "hub", F.pmod(F.xxhash64("id"), "parts").alias("part"))
     hubs = parts.select(F.col("hub").alias("id"), "hub", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
@@ -293,16 +323,16 @@ def not_yet_connected(keyed: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def connected(classes: DataFrame, docs: DataFrame) -> DataFrame:
-    """`id` and `component` of the classes (`id`, `n`, `keys`) that link with another one."""
-    keyed = classes.select("id", "n", F.explode("keys").alias("key"))
+    """`id` and `component` of the classes (`id`, `keys`) that link with another one."""
+    keyed = classes.select("id", F.explode("keys").alias("key"))
     common = keyed.groupBy("key").agg(F.count("*").alias("classes"), F.min("id").alias("hub")).filter("classes > 1")
     keyed = stage(keyed.join(common.drop("classes"), "key"), "shared-keys")
     sets = stage(sets_of(docs, keyed.select("id").distinct()), "shingle-sets")
-    first = stage(compare(around_hubs(keyed), sets), "hub-links")
+    first = stage(compare(around_hubs(keyed, sets), sets), "hub-links")
     found = stage(components(first), "hub-groups")
     placed = keyed.join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     open_ids = placed.join(spanning(placed), "key", "left_semi").select("id").distinct()
-    ordered = stage(by_frequency(sets.join(open_ids, "id", "left_semi")), "ordered-sets")
+    ordered = by_frequency(stage(sets.join(open_ids, "id", "left_semi"), "open-sets"))
     rest = compare(not_yet_connected(stage(rarest(ordered), "rare-shingles"), found), ordered)
     return components(first.union(rest))
 
@@ -316,7 +346,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     same = ["n", "s1", "s2"]
     first = signed.filter("n > 0").groupBy(*same).agg(F.min("doc_id").alias("id"))
     classes = signed.join(first.select("id"), F.col("doc_id") == F.col("id"), "left_semi")
-    found = connected(classes.select(F.col("doc_id").alias("id"), "n", "keys"), docs)
+    found = connected(classes.select(F.col("doc_id").alias("id"), "keys"), docs)
     rooted = first.join(found, "id", "left").select(*same, F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "doc_id").alias("component_id")
     grouped = signed.drop("keys").join(rooted, same, "left").select("doc_id", F.col("n").alias("n_shingles"), component)
