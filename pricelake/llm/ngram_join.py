@@ -15,8 +15,8 @@ words, or with fewer words the whole sequence as one.  A-Z count as lower case.
    Keys whose classes are in one group then are done.
 4. The classes of the other keys are put together anew, by their rarest shingles: in an order
    by frequency, linked sets share one of the first that a quarter of the set reaches.  So a
-   passage that many texts hold brings none of them together.  Classes that share such a
-   shingle are compared from there on, since a pair that shares an earlier one meets there.
+   passage that many texts hold brings none of them together.  Shingles with the same
+   smallest class count as one key, so that near copies meet once and not for each shingle.
 5. Large sets of classes are cut into chunks, and each pair of chunks is a task's work.
 
 Null texts and texts without words have an empty set and link with nothing.  Rows with one
@@ -25,7 +25,7 @@ Null texts and texts without words have an empty set and link with nothing.  Row
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -104,13 +104,12 @@ def signatures(docs: DataFrame) -> DataFrame:
 class Tree:
     """Ascending sets as a tree of shared beginnings.
 
-    A node is (elements since its parent, depth at its end, smallest size and greatest depth
-    of a set below, members that end here, children).  `sizes` also count elements that were
-    left out of the sets.
+    A node is (elements since its parent, depth at its end, smallest and largest set
+    below, members that end here, children).
     """
 
-    def __init__(self, sets: list[list[int]], sizes: list[int]):
-        self.sets, self.sizes = sets, sizes
+    def __init__(self, sets: list[list[int]]):
+        self.sets = sets
         order = sorted(range(len(sets)), key=sets.__getitem__)
         self.root = self.node(order, 0)
 
@@ -125,24 +124,24 @@ class Tree:
             same = bisect_right(longer, self.sets[longer[0]][end], key=lambda i: self.sets[i][end])
             children.append(self.node(longer[:same], end))
             longer = longer[same:]
-        smallest, deepest = min(self.sizes[i] for i in members), max(len(self.sets[i]) for i in members)
-        return first[depth:end], end, smallest, deepest, ended, children
+        sizes = [len(self.sets[i]) for i in members]
+        return first[depth:end], end, min(sizes), max(sizes), ended, children
 
     def similar(self, query: int, skip) -> Iterator[int]:
         """Members similar to member `query`, without those for which `skip` holds."""
-        own, size, elements = self.sets[query], self.sizes[query], set(self.sets[query])
+        own, elements = self.sets[query], set(self.sets[query])
         above, below = SIMILARITY
         open_nodes = [(self.root, 0)]
         while open_nodes:
-            (edge, depth, smallest, deepest, ended, children), overlap = open_nodes.pop()
+            (edge, depth, smallest, largest, ended, children), overlap = open_nodes.pop()
             if len(ended) == 1 and not children and skip(ended[0]):
                 continue
             overlap += len(elements.intersection(edge))
             left = len(own) - bisect_right(own, edge[-1]) if edge else len(own)
-            if (above + below) * (overlap + min(left, deepest - depth)) < above * (size + smallest):
+            if (above + below) * (overlap + min(left, largest - depth)) < above * (len(own) + smallest):
                 continue
             for member in ended:
-                if (above + below) * overlap >= above * (size + self.sizes[member]) and not skip(member):
+                if (above + below) * overlap >= above * (len(own) + depth) and not skip(member):
                     yield member
             open_nodes += [(child, overlap) for child in children]
 
@@ -167,9 +166,8 @@ def links_within(ids: list[int], groups: list[int], tree: Tree) -> Iterator[tupl
 def _join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links within each task of rows that come sorted by `task`."""
     for rows in texts.runs(batches, "task"):
-        ids, groups, sizes, starts = (rows.column(name).to_pylist() for name in ("id", "component", "n", "start"))
-        sets = [elements.values.to_numpy().tolist() for elements in rows.column("set")]
-        tree = Tree([elements[bisect_left(elements, start) :] for elements, start in zip(sets, starts)], sizes)
+        ids, groups = rows.column("id").to_pylist(), rows.column("component").to_pylist()
+        tree = Tree([elements.values.to_numpy().tolist() for elements in rows.column("set")])
         found = list(zip(*links_within(ids, groups, tree))) or [[], []]
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], ["a", "b"])
 
@@ -216,10 +214,7 @@ def sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def compare(tasks: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links among the rows (`id`, `component`) of each `task` that connect different components.
-
-    Elements below a task's `start` do not count.
-    """
+    """Links among the rows (`id`, `component`) of each `task` that connect different components."""
     together = tasks.join(sets, "id").repartition("task").sortWithinPartitions("task")
     return together.mapInArrow(_join, "a long, b long")
 
@@ -232,8 +227,7 @@ def around_hubs(keyed: DataFrame, sets: DataFrame) -> DataFrame:
     parts = nearest.groupBy("hub").agg(F.ceil(F.sum(_weight()) / CHUNK).alias("parts"))
     members = nearest.join(parts, "hub").select("id", "hub", F.pmod(F.xxhash64("id"), "parts").alias("part"))
     hubs = parts.select(F.col("hub").alias("id"), "hub", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    lowest = F.lit(-(1 << 63)).cast("long").alias("start")
-    return members.union(hubs).select("id", F.col("id").alias("component"), lowest, F.xxhash64("hub", "part").alias("task"))
+    return members.union(hubs).select("id", F.col("id").alias("component"), F.xxhash64("hub", "part").alias("task"))
 
 
 def _weight() -> Column:
@@ -282,15 +276,16 @@ def by_frequency(sets: DataFrame) -> DataFrame:
 
 
 def rarest(sets: DataFrame) -> DataFrame:
-    """One `key` for each shingle by which a class can first meet a linked one.
+    """Keys by which classes meet those that they may be linked with.
 
     Linked sets share `least` elements or more, so that one of these is among all but the
-    last `least - 1` elements of either set.
+    last `least - 1` elements of either set.  The key is the smallest class that has it there.
     """
     above, below = SIMILARITY
     least = F.ceil(F.col("n") * above / below)
-    keyed = sets.select("id", "n", F.explode(F.slice("set", F.lit(1), (F.col("n") - least + 1).cast("int"))).alias("key"))
-    return keyed.join(keyed.groupBy("key").count().filter("count > 1").select("key"), "key")
+    early = sets.select("id", "n", F.explode(F.slice("set", F.lit(1), (F.col("n") - least + 1).cast("int"))).alias("element"))
+    shared = early.groupBy("element").agg(F.min("id").alias("key"), F.max("id").alias("last")).filter("key < last")
+    return early.join(shared, "element").select("id", "n", "key").distinct()
 
 
 def not_yet_connected(keyed: DataFrame, found: DataFrame) -> DataFrame:
@@ -304,7 +299,7 @@ def not_yet_connected(keyed: DataFrame, found: DataFrame) -> DataFrame:
     whole = there.groupBy("key").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.bit_xor("ids").alias("ids"), F.sum(small).alias("small")
     )
-    # Of keys with the same classes the first in order is enough.
+    # Of keys with the same classes one is enough.
     first = whole.filter("low < high").groupBy("ids").agg(F.min(F.struct("key", "small")).alias("first")).select("first.*")
     large = F.xxhash64("component", F.pmod(F.xxhash64("id"), F.ceil(F.col("weight") / CHUNK)))
     dealt = F.pmod(F.xxhash64("component"), F.ceil(F.col("small") / CHUNK))
@@ -319,7 +314,7 @@ def not_yet_connected(keyed: DataFrame, found: DataFrame) -> DataFrame:
         F.xxhash64("a.key", "a.part", "b.part").alias("task"),
         F.explode(F.array_distinct(F.array("a.part", "b.part"))).alias("part"),
     )
-    return placed.join(sides, ["key", "part"]).select("id", "component", F.col("key").alias("start"), "task")
+    return placed.join(sides, ["key", "part"]).select("id", "component", "task")
 
 
 def connected(classes: DataFrame, docs: DataFrame) -> DataFrame:
