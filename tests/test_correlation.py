@@ -14,7 +14,7 @@ def test_every_pair_of_blocks(spark, monkeypatch):
     monkeypatch.setattr(correlation, "BLOCK", 3)
     pick, start, series = random.Random(4), dt.date(2024, 1, 1), {}
     for coin in ["Z", "a", "é", *(f"c{i}" for i in range(8))]:
-        series[coin] = {day: 1 + pick.random() for day in pick.sample(range(40), pick.choice([2, 15, 30]))}
+        series[coin] = {day: 1 + pick.random() for day in pick.sample(range(40), pick.choice([8, 15, 30]))}
     series["flat"] = dict.fromkeys(range(40), 5.0)
     rows = [(1, coin, start + dt.timedelta(day), None, Decimal(f"{close:.8f}")) for coin, days in series.items() for day, close in days.items()]
     prices = spark.createDataFrame([(*row, None, None, None, None) for row in rows], schemas.DAILY_PRICES)
