@@ -146,3 +146,22 @@ def conform_price_types(deduped: DataFrame, keep: tuple[str, ...] = ()) -> DataF
 def failed_poll_summary(failed: DataFrame) -> DataFrame:
     """Number of skipped polls (`failed_polls`) per UTC fetch date and reason."""
     return failed.groupBy(utc_date_of(F.col("fetched_at")).alias("fetch_date"), "reason").agg(F.count("*").alias("n_polls"))
+
+
+def feed_agreement(deduped: DataFrame, candles: DataFrame) -> DataFrame:
+    """Each row of `dedupe_daily_prices` against the closes of all candles of its asset and date.
+
+    Polls mostly repeat a day's close, so equal values are counted first and the exact median
+    is taken from the counts.
+    """
+    keys = ["coin_id", "price_date"]
+    counts = candles.filter("close_price is not null").groupBy(*keys, "close_price").agg(F.count("*").alias("n"))
+    medians = counts.groupBy(*keys).agg(
+        F.sum("n").alias("n_closes"), F.percentile("close_price", 0.5, F.col("n")).alias("median_close")
+    )
+    off = F.try_divide(F.col("close_price") - F.col("median_close"), F.col("median_close")) * 100
+    return (
+        deduped.select(*keys, "poll_id", "close_price")
+        .join(medians, keys, "left")
+        .select(*keys, "poll_id", "close_price", F.coalesce("n_closes", F.lit(0)).cast("long").alias("n_closes"), "median_close", off.alias("deviation_pct"))
+    )

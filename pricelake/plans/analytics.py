@@ -6,7 +6,21 @@ Each function takes a SparkSession and the folder holding `coins`,
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelake.operators import calendar, correlation, dashboard, events, market, quantiles, returns, risk, scorecard, summary, trend
+from pricelake.operators import (
+    backtest,
+    calendar,
+    correlation,
+    dashboard,
+    event_study as studies,
+    events,
+    market,
+    quantiles,
+    returns,
+    risk,
+    scorecard,
+    summary,
+    trend,
+)
 from pricelake.sources import tables
 
 
@@ -144,3 +158,11 @@ def price_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def rolling_volatility(spark: SparkSession, root: str) -> DataFrame:
     return risk.rolling_volatility(tables.daily_prices(spark, root))
+
+
+def crossover_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return backtest.crossover_backtest(tables.daily_prices(spark, root))
+
+
+def event_study(spark: SparkSession, root: str) -> DataFrame:
+    return studies.event_study(tables.market_events(spark, root), tables.daily_prices(spark, root), tables.coins(spark, root))

@@ -61,6 +61,11 @@ def failed_poll_summary(spark: SparkSession, root: str) -> DataFrame:
     return ingest.failed_poll_summary(failed_polls(spark, root))
 
 
+def feed_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How far each close that the feed would load lies from the median of all polls' closes for its day."""
+    return ingest.feed_agreement(dedupe_daily_prices(spark, root), decode_ohlc_responses(spark, root))
+
+
 def price_revisions(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Write the history of the feed's values to `path`, or a new folder, and read it back."""
     path = path or scratch_dir(spark, "price-revisions")

@@ -143,6 +143,41 @@ def load_coin_listings(spark: SparkSession, listings_root: str, store_root: str)
     return LoadReport(rows_written=added.count(), violations=report, per_batch=_counts(added, "batch_id"))
 
 
+def onboard_assets(spark: SparkSession, landed_root: str, store_root: str) -> dict[str, LoadReport]:
+    """Accept new asset records and load the price history already landed for them.
+
+    Prices of other assets stay as they are.  Rows with values that do not fit are set aside
+    (`violations` of the price report) and failed polls of the new assets are skipped.  Only
+    their responses are parsed.  Prices are written before the assets: a run that stops in
+    between is made good by the next, which takes the same records for new and finds their
+    prices stored.
+    """
+    store = Store(spark, store_root)
+    records = tables.coin_listings(spark, landed_root)
+    report, accepted = listings.coin_batch_decisions(records, store.read("coins"))
+    report = stage(report, "report")
+    added = stage(listings.accepted_coin_records(records, accepted), "added")
+    ohlc = tables.ohlc_responses(spark, landed_root).join(added.select("coin_id"), "coin_id", "left_semi")
+    market = tables.market_responses(spark, landed_root).join(ohlc.select("poll_id"), "poll_id", "left_semi")
+    merged = ingest.merge_price_feeds(ohlc, market)
+    batch = stage(ingest.conform_price_types(ingest.dedupe_daily_prices(merged)), "batch")
+    rows = loading.number_prices(loading.insertable(batch, store.prices(), added), store.known_prices())
+    rows = stage(rows.withColumn("change", F.lit("insert")), "rows")
+    # The change log also brings back days that were deleted before.
+    store.append_price_changes(rows)
+    store.append("coins", added)
+    written = rows.count()
+    return {
+        "coins": LoadReport(rows_written=added.count(), violations=report, per_batch=_counts(added, "batch_id")),
+        "daily_prices": LoadReport(
+            rows_written=written,
+            violations=loading.quarantined(batch, added),
+            skipped=ingest.failed_polls(ohlc, market),
+            inserted=written,
+        ),
+    }
+
+
 def load_event_listings(spark: SparkSession, listings_root: str, store_root: str) -> LoadReport:
     """Parse dates and append every clean batch of event records with new ids."""
     store = Store(spark, store_root)

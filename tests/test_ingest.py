@@ -1,6 +1,7 @@
 """Ingestion steps against a naive Python statement of them, plus a hand fixture."""
 
 import datetime as dt
+import statistics
 from collections import Counter
 from decimal import Decimal
 
@@ -164,3 +165,20 @@ def test_failed_poll_summary(spark, landed):
     root, ohlc, market = landed
     counts = Counter((fetched.date(), reason) for _, _, fetched, reason in bi.failed(ohlc, market))
     _same(ingestion.failed_poll_summary(spark, root), [(*key, n) for key, n in counts.items()])
+
+
+def test_feed_agreement(spark, landed):
+    root, ohlc, market = landed
+    closes = {}
+    for poll in {r["poll_id"]: r for r in ohlc}.values():
+        for candle in bi.candles_of(poll) or []:
+            if candle and candle[0] is not None and len(candle) > 4 and candle[4] is not None:
+                day = bi.EPOCH + dt.timedelta(days=candle[0] // 86_400_000)
+                closes.setdefault((poll["coin_id"], day), []).append(float(candle[4]))
+    expected = []
+    for row in ingestion.dedupe_daily_prices(spark, root).collect():
+        found = closes.get((row.coin_id, row.price_date), [])
+        median = statistics.median(found) if found else None
+        off = (row.close_price - median) / median * 100 if median and row.close_price is not None else None
+        expected.append((row.coin_id, row.price_date, row.poll_id, row.close_price, len(found), median, off))
+    _same(ingestion.feed_agreement(spark, root), expected)

@@ -200,3 +200,23 @@ def test_a_stopped_rebuild_leaves_the_store_as_it_was(spark, landed, tmp_path):
     with pytest.raises(AnalysisException):
         jobs.rebuild_store(spark, str(tmp_path / "nowhere"), store.root)
     assert sorted(map(tuple, tables.daily_prices(spark, store.root).collect())) == before != []
+
+
+def test_onboarded_assets_get_their_landed_history(spark, landed, tmp_path, monkeypatch):
+    root, ohlc, market, state, known = landed
+    store = _store(spark, root, tmp_path)
+    new = {r.coin_id for r in load_coins(tables.coin_listings(spark, root), tables.coins(spark, root)).collect()} - known
+    rows = sorted(row for row in _batch(ohlc, market) if row[0] in new and not row[-1] and row[:2] not in state)
+    top = max(row[0] for row in state.values())
+    expected = [*state.values(), *((top + i, *row[:-1]) for i, row in enumerate(rows, 1))]
+    # A run that stops before it adds the assets, and two whole ones.
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Store, "append", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.onboard_assets(spark, root, store.root)
+    for left in (len(new), 0):
+        reports = jobs.onboard_assets(spark, root, store.root)
+        assert reports["coins"].rows_written == left
+        assert compare.diff([tuple(r) for r in store.prices().collect()], expected) == []
+        assert {r.coin_id for r in store.read("coins").collect()} == known | new
+    assert new and rows
