@@ -31,6 +31,8 @@ SHORTEST_VALUE = 6
 
 WINDOW = 20
 CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{WINDOW},}}"
+#: All characters of candidates lie between these two.
+FIRST, LAST = ord("+"), ord("z")
 #: Character classes, the narrowest first, with the entropy in bits from which a string counts as random.
 CLASSES = ((r"^[0-9a-fA-F]+$", 3.0), (r"^[A-Za-z]+$", 4.1), (r"^[A-Za-z0-9]+$", 3.7), (r"^.*$", 3.9))
 #: Places where a letter pair starts that is common in European languages.  These 98 pairs make up about
@@ -45,7 +47,7 @@ WORDLIKE, UNLIKE_WORDS = 0.35, 3.0
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"(?i)example|sample|placeholder|changeme|xxxx|(.)\1{7}",
-    r"^[A-Za-z]*([-_/=+][A-Za-z]*)+$",
+    r"^[A-Za-z]*[-_/=+][A-Za-z_/=+-]*$",
     r"^[0-9+/_=-]+$",
 )
 
@@ -53,7 +55,9 @@ SPANS = "array<struct<start: int, kind: int, end: int>>"
 
 
 def spans(text: Column, pattern: str, kind: int) -> Column:
-    """Leftmost matches that do not overlap, as structs of start, kind and end.
+    """Leftmost matches of a kind that do not overlap, as structs of start, kind and end.
+
+    Assigned values must be long enough and strings of the last kind look random.
 
     Each extraction starts where the last one ended and takes the text before the
     match with it, so the lengths so far give the positions.
@@ -69,7 +73,7 @@ def spans(text: Column, pattern: str, kind: int) -> Column:
         start = state["at"] + F.length(piece["gap"])
         end = start + F.length(piece["hit"])
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
-        kept = F.lit(True) if kind else F.length(piece["value"]) >= SHORTEST_VALUE
+        kept = {0: F.length(piece["value"]) >= SHORTEST_VALUE, 3: looks_random(piece["hit"])}.get(kind, F.lit(True))
         found = F.when(kept, F.concat(state["found"], F.array(span))).otherwise(state["found"])
         return F.struct(end.alias("at"), found.alias("found"))
 
@@ -81,29 +85,47 @@ def spans(text: Column, pattern: str, kind: int) -> Column:
 def highest_entropy(string: Column) -> Column:
     """Highest Shannon entropy, in bits, of any WINDOW characters in a row.
 
-    With counts c, the entropy is log2(n) - sum(c * log2(c)) / n, and only the terms
-    of the entering and the leaving character change from one window to the next.
+    With counts c, the entropy is log2(n) - sum(c * log2(c)) / n, and only the counts and terms
+    of the entering and the leaving character change from one window to the next.  The counts
+    of all characters that candidates may have are kept as the characters of one short string.
     """
     term = F.array(*(F.lit(0.0 if c == 0 else c * math.log2(c)) for c in range(WINDOW + 1)))
-
-    def change(state: Column, at: Column) -> Column:
-        others = F.substring(string, F.greatest(at - WINDOW + 1, F.lit(1)), F.least(at - 1, F.lit(WINDOW - 1)))
-        entering, leaving = F.substring(string, at, F.lit(1)), F.substring(string, at - WINDOW, F.lit(1))
-        full = at > WINDOW
-        less = F.when(full, _count(others, leaving)).otherwise(0)
-        total = state["sum"] - F.when(full, term[less + 1] - term[less]).otherwise(0.0)
-        more = _count(others, entering)
-        total = total + term[more + 1] - term[more]
-        lowest = F.when(at >= WINDOW, F.least(state["lowest"], total)).otherwise(state["lowest"])
-        return F.struct(total.alias("sum"), lowest.alias("lowest"))
-
-    begin = F.struct(F.lit(0.0).alias("sum"), F.lit(WINDOW * math.log2(WINDOW)).alias("lowest"))
-    steps = F.sequence(F.lit(1), F.length(string))
-    return F.aggregate(steps, begin, change, lambda s: F.lit(math.log2(WINDOW)) - s["lowest"] / WINDOW)
-
-
-def _count(string: Column, letter: Column) -> Column:
-    return F.length(string) - F.length(F.replace(string, letter, F.lit("")))
+    zero = ord("A")
+    count = lambda counts, place: F.ascii(F.substring(counts, place, F.lit(1))) - zero
+    changed = lambda counts, place, to: F.overlay(counts, F.char(to + zero), place, 1)
+
+    def walk(places: Column) -> Column:
+        def leave(state: Column, at: Column) -> Column:
+            place = F.get(places, at - WINDOW)
+            old = count(state["counts"], place)
+            less = F.struct(
+                changed(state["counts"], place, old - 1).alias("counts"), (state["sum"] - term[old] + term[old - 1]).alias("sum")
+            )
+            return F.when(at >= WINDOW, less).otherwise(F.struct(state["counts"].alias("counts"), state["sum"].alias("sum")))
+
+        def enter(left: Column, lowest: Column, at: Column) -> Column:
+            place = places[at]
+            old = count(left["counts"], place)
+            total = left["sum"] - term[old] + term[old + 1]
+            return F.struct(
+                changed(left["counts"], place, old + 1).alias("counts"),
+                total.alias("sum"),
+                F.when(at >= WINDOW - 1, F.least(lowest, total)).otherwise(lowest).alias("lowest"),
+            )
+
+        def step(state: Column, at: Column) -> Column:
+            # As an array's only item, what is left is worked out once and not for every use.
+            return F.transform(F.array(leave(state, at)), lambda left: enter(left, state["lowest"], at))[0]
+
+        begin = F.struct(
+            F.lit(chr(zero) * (LAST - FIRST + 1)).alias("counts"),
+            F.lit(0.0).alias("sum"),
+            F.lit(WINDOW * math.log2(WINDOW)).alias("lowest"),
+        )
+        return F.aggregate(F.sequence(F.lit(0), F.size(places) - 1), begin, step, lambda s: s["lowest"])
+
+    places = F.transform(F.split(string, ""), lambda letter: F.ascii(letter) - FIRST + 1)
+    return F.lit(math.log2(WINDOW)) - F.transform(F.array(places), walk)[0] / WINDOW
 
 
 def looks_random(string: Column) -> Column:
@@ -123,16 +145,12 @@ def find_secrets(text: Column) -> Column:
     """All spans of a text column, by start and then kind."""
     text = F.coalesce(text, F.lit(""))
     fixed = F.concat(spans(text, ASSIGN, 0), spans(text, ACCESS, 1), spans(text, HEX, 2))
-    random = F.filter(spans(text, CANDIDATE, 3), lambda s: looks_random(_cut(text, s)))
+    random = spans(text, CANDIDATE, 3)
     # The fixed kinds stand first in the array, so a filter can tell what they cover.
     both = F.transform(F.array(F.struct(fixed.alias("fixed"), random.alias("random"))), _uncovered)
     return F.array_sort(both[0])
 
 
-def _cut(text: Column, span: Column) -> Column:
-    return F.substring(text, span["start"] + 1, span["end"] - span["start"])
-
-
 def _uncovered(found: Column) -> Column:
     meets = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
     alone = F.filter(found["random"], lambda r: ~F.exists(found["fixed"], lambda f: meets(r, f)))
