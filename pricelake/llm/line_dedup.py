@@ -11,8 +11,9 @@ lines with one rest only the earliest matters to the others, so no pairs within
 are made.  Only lines that share their first or last half with another line take part: an
 edit in one half leaves the other as it is.
 
-Blank lines stay.  Lines of fewer than SHORTEST words are compared for equality only: one
-word is too much of them.  Null texts stay null, and rows without `doc_id` as they are.
+White space separates words and does not count otherwise, so blank lines stay, whatever ends
+them.  The edit bound is one word in `words_per_edit`, and at most one: in shorter lines
+another word makes another line ("yes" and "no"), so they repeat only if they are equal.  Null texts stay null, and rows without `doc_id` as they are.
 Rows with one `doc_id` must be copies of one document.
 Spark functions do all of the work.
 """
@@ -27,13 +28,13 @@ from pyspark.sql import functions as F
 from pricelake.llm import texts
 from pricelake.workspace import stage
 
-SHORTEST = 8
+WORDS_PER_EDIT = 8
 #: Size of the bitmaps of shared hashes, in 64-bit words: one megabyte.
 BITMAP_WORDS = 1 << 17
 
 
 def words_of(line: Column) -> Column:
-    return F.array_remove(F.split(line, " "), "")
+    return F.array_remove(F.split(line, r"[\x20\t\x0B\f\r]"), "")
 
 
 def halves(words: Column, n: Column) -> Column:
@@ -46,7 +47,7 @@ def halves(words: Column, n: Column) -> Column:
     return F.array_distinct(F.array(*keys))
 
 
-def hashed_lines(docs: DataFrame) -> DataFrame:
+def hashed_lines(docs: DataFrame, words_per_edit: int) -> DataFrame:
     """One row for each line with a word: its place `at`, the `line`, hashes `h1` and `h2` of its words, and its halves."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     # Outputs of a generator are computed once and not for every use below.
@@ -58,7 +59,7 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
         "line",
         F.xxhash64("words").alias("h1"),
         F.xxhash64(F.lit(1), "words").alias("h2"),
-        once(F.when(n >= SHORTEST, halves(F.col("words"), n))).alias("halves"),
+        once(F.when(n >= words_per_edit, halves(F.col("words"), n))).alias("halves"),
     )
 
 
@@ -152,18 +153,17 @@ def without_lines(text: Column, gone: Column) -> Column:
     return F.transform(both, lambda x: F.array_join(F.transform(x["kept"], lambda i: x["lines"][i]), "\n"))[0]
 
 
-def dedup_lines(docs: DataFrame) -> DataFrame:
+def dedup_lines(docs: DataFrame, words_per_edit: int = WORDS_PER_EDIT) -> DataFrame:
     """`docs` with repeated lines taken out of `text`; the other columns stay as they are."""
-    lines = hashed_lines(docs.select("doc_id", "text").filter("doc_id is not null"))
+    lines = hashed_lines(docs.select("doc_id", "text").filter("doc_id is not null"), words_per_edit)
     hashes = stage(lines.select("at", "h1", "h2"), "line-hashes")
     repeated = hashes.groupBy("h1", "h2").agg(F.min("at").alias("first"), F.max("at").alias("last"))
     copies = hashes.join(repeated.filter("first < last"), ["h1", "h2"]).filter("at > first").select("at.*")
     near = hashes.join(near_copies(lines), ["h1", "h2"], "left_semi").select("at.*")
-    gone = copies.union(near).groupBy("doc_id").agg(F.collect_set("line_no").alias("line_dedup_gone"))
-    found = docs.join(gone, "doc_id", "left")
-    text = F.when(F.col("line_dedup_gone").isNull(), F.col("text"))
-    text = text.otherwise(without_lines(F.col("text"), F.col("line_dedup_gone")))
-    return found.withColumn("text", text).select(*docs.columns)
+    name = texts.free_name(docs, "gone")
+    gone = copies.union(near).groupBy("doc_id").agg(F.collect_set("line_no").alias(name))
+    text = F.when(F.col(name).isNull(), F.col("text")).otherwise(without_lines(F.col("text"), F.col(name)))
+    return docs.join(gone, "doc_id", "left").withColumn("text", text).select(*docs.columns)
 
 
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -30,6 +30,14 @@ def documents(spark: SparkSession, root: str, *columns: str) -> DataFrame:
     return docs.select(*columns) if columns else docs
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """`name`, made longer until no column of `docs` has it in any case."""
+    taken = {column.lower() for column in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def vocabulary_file(name: str = "byte_bpe_50k.tiktoken") -> str:
     """Path of a vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -1,6 +1,6 @@
 from itertools import count
 
-from pricelake.llm.line_dedup import SHORTEST, dedup_lines
+from pricelake.llm.line_dedup import WORDS_PER_EDIT, dedup_lines
 
 BASE = "one two three four five six seven eight nine ten"
 
@@ -20,8 +20,8 @@ def expected(docs: list[tuple]) -> dict:
     for doc_id, text in sorted(docs, key=lambda d: d[0]):
         kept = []
         for line in (text or "").split("\n"):
-            words = [word for word in line.split(" ") if word]
-            close = lambda other: min(len(words), len(other)) >= SHORTEST and near(words, other)
+            words = line.split()
+            close = lambda other: min(len(words), len(other)) >= WORDS_PER_EDIT and near(words, other)
             if not words or not any(words == other or close(other) for other in earlier):
                 kept.append(line)
             earlier.append(words)
@@ -45,11 +45,13 @@ def test_matches_comparison_with_every_earlier_line(spark):
         "same same same same same same same same\nsame same same same same same same same same",
         "one two three four five six seven\none two three four five six sevens",
         BASE.replace("five", "5") + " ",
+        "\r\nlast\r\n\t\r\n\x0b\f\r\nlast\r",
+        "long " * 20_000 + "\n" + "long " * 19_999 + "text\nx",
     ]
     docs = [(next(ids), text) for text in texts]
-    frame = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "'x' as row", "1 as words")
+    frame = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "'x' as row", "1 as gone")
     result = dedup_lines(frame)
-    assert result.columns == ["doc_id", "text", "row", "words"]
+    assert result.columns == ["doc_id", "text", "row", "gone"]
     assert {r.doc_id: r.text for r in result.collect()} == expected(docs)
 
 
@@ -70,3 +72,9 @@ def test_matches_on_generated_lines(spark):
 
 def test_empty_table(spark):
     assert dedup_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_copies_of_a_row_give_equal_results(spark):
+    docs = [(1, "a b\na b"), (2, "a b\nc"), (2, "a b\nc"), (None, "a b\na b")]
+    found = dedup_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(1, "a b"), (2, "c"), (2, "c"), (None, "a b\na b")], key=str)
