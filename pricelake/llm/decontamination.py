@@ -7,8 +7,9 @@ principle at least one piece stands unchanged in any such passage.  All pieces a
 searched for at once, and around each hit Myers' bit-parallel algorithm finds the
 smallest edit distance.
 
-Items shorter than SHORTEST characters after normalisation would match ordinary
-prose and are left out, as are null ones.  Null texts match nothing.  The benchmark is
+An item too short for a single edit must stand in the document as it is, in whole words.
+Items without letters or digits match nothing, and neither do null items and texts.
+Repeated rows give a pair once.  The benchmark is
 searched in blocks of about BLOCK_CHARS characters, so a task's automaton is bounded.
 """
 
@@ -28,7 +29,6 @@ from pyspark.sql import functions as F
 from pricelake.llm import texts
 
 ERROR_SHARE = 0.08
-SHORTEST = 40
 BLOCK_CHARS = 1_000_000
 
 normalise = lambda text: re.sub(r"[\W_]+", " ", text.lower()).strip()
@@ -59,10 +59,14 @@ def edit_distance_within(item: str, text: str) -> int:
 
 
 class Finder:
-    """All items' pieces in one automaton."""
+    """All items' pieces in one automaton.
+
+    Texts are set in blanks, and so are items without room for edits, which must begin and end with a word.
+    """
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.items = [(key, text, int(ERROR_SHARE * len(text))) for key, text in items]
+        budgets = [(key, text, int(ERROR_SHARE * len(text))) for key, text in items if text]
+        self.items = [(key, text if errors else f" {text} ", errors) for key, text, errors in budgets]
         pieces: defaultdict[str, list] = defaultdict(list)
         for index, (_, text, errors) in enumerate(self.items):
             size = len(text) / (errors + 1)
@@ -77,6 +81,7 @@ class Finder:
     def find(self, text: str) -> Iterator[tuple[int, int]]:
         """Items in a normalised text, each with its smallest edit distance."""
         begins: defaultdict[int, set[int]] = defaultdict(set)
+        text = f" {text} "
         for at, places in self.automaton.iter(text):
             for index, end in places:
                 begins[index].add(at + 1 - end)
@@ -104,7 +109,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = []
     for block in range(blocks):
         rows = [(r.item_id, normalise(r.text)) for r in numbered.filter(F.col("block") == block).toLocalIterator()]
-        found.append(_search(docs, [row for row in rows if len(row[1]) >= SHORTEST]))
+        found.append(_search(docs, rows))
     pairs = reduce(DataFrame.unionByName, found)
     return pairs.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
 
@@ -112,10 +117,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def _search(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = Finder(items)
+        if not finder.items:
+            return
         for batch in batches:
             rows = []
             for key, text in zip(batch.column("doc_id"), batch.column("text")):
-                if items and text.is_valid:
+                if text.is_valid:
                     rows += [(key.as_py(), *hit) for hit in finder.find(normalise(text.as_py()))]
             columns = list(zip(*rows)) or [[], [], []]
             kinds = (pa.int64(), pa.int64(), pa.int32())
