@@ -265,12 +265,14 @@ def remove_spans(text: Column, spans: Column) -> Column:
 
 
 def dedup_passages(docs: DataFrame) -> DataFrame:
-    """`doc_id` with the struct `passages` of `remove_spans` for every document."""
-    docs = docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"), "text")
-    spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    """`doc_id` with the struct `passages` of `remove_spans` for every document.
+
+    Rows without `doc_id` have no place in the order of texts and stay whole.
+    """
+    docs = docs.select("doc_id", "text")
+    spans = repeated_spans(docs.filter("doc_id is not null")).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     joined = docs.join(spans, "doc_id", "left")
-    doc_id = F.when(F.col("doc_id") != -(1 << 63), F.col("doc_id"))
-    return joined.select(doc_id.alias("doc_id"), remove_spans(F.col("text"), F.col("spans")).alias("passages"))
+    return joined.select("doc_id", remove_spans(F.col("text"), F.col("spans")).alias("passages"))
 
 
 def passage_digests(spark: SparkSession, root: str) -> DataFrame:

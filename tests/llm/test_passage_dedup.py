@@ -44,3 +44,9 @@ def test_periodic_short_empty_and_null_texts(spark):
 
 def test_empty_table(spark):
     assert found(spark, []) == {}
+
+
+def test_rows_without_an_id_stay_whole(spark):
+    text = "one passage that is long enough to count as a repeated one, were it not for the missing ids of its rows"
+    rows = dedup_passages(spark.createDataFrame([(None, text), (None, text), (1, text)], "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.passages.n_removed) for r in rows) == [(0, 0), (0, 0), (1, 0)]
