@@ -12,17 +12,21 @@ from pyspark.sql import functions as F
 from pricelake.llm import byte_bpe, decontamination, line_dedup, ngram_join, quality_rules, texts
 from pricelake.workspace import stage
 
+#: Ten words, as the rule `few_words` asks for.
+ENOUGH_WORDS = r"^[\x20\x09-\x0D]*([^\x20\x09-\x0D]++[\x20\x09-\x0D]*+){10}"
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality policy without a rule on repeated lines: the next stage takes out just those lines."""
-    judged = quality_rules.ledger(docs)
-    return judged.filter(quality_rules.passes(F.col("rules_ledger.failures"), "2026-1")).select(*docs.columns)
+    name = texts.free_name(docs, "rules_ledger")
+    judged = quality_rules.ledger(docs, name)
+    return judged.filter(quality_rules.passes(F.col(name)["failures"], "2026-1")).select(*docs.columns)
 
 
 def first_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that repeat an earlier one; those left without words go."""
+    """Documents without the lines that repeat an earlier one; those left with too few words to pass the first stage go."""
     left = line_dedup.dedup_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
-    return left.filter(F.trim("text") != "").select(*docs.columns)
+    return left.filter(F.regexp_like("text", F.lit(ENOUGH_WORDS))).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
