@@ -53,10 +53,12 @@ def failed_polls(ohlc: DataFrame, market: DataFrame) -> DataFrame:
 
 
 def usable_polls(ohlc: DataFrame, market: DataFrame) -> DataFrame:
-    """poll_id of every poll whose candle and market responses are both usable."""
-    candles = responses.response_states(responses.parsed_candles(ohlc)).where("usable")
-    markets = responses.response_states(responses.parsed_markets(market)).where("usable")
-    return candles.select("poll_id").join(markets, "poll_id", "left_semi")
+    """One row for each poll whose responses are both usable, with their bodies `candles` and `market`."""
+    candles = responses.usable_responses(responses.parsed_candles(ohlc))
+    markets = responses.usable_responses(responses.parsed_markets(market))
+    return candles.select("poll_id", "coin_id", "fetched_at", F.col("payload").alias("candles")).join(
+        markets.select("poll_id", F.col("payload").alias("market")), "poll_id"
+    )
 
 
 def merge_price_feeds(ohlc: DataFrame, market: DataFrame) -> DataFrame:
@@ -64,31 +66,27 @@ def merge_price_feeds(ohlc: DataFrame, market: DataFrame) -> DataFrame:
 
     A candle with no pair that day gives one row with NULL market columns;
     market dates without a candle give nothing.  Polls are not combined here.
+
+    Every body is parsed once.  A poll's candles and points are gathered by their
+    date, which needs no shuffle after the one that brings its two responses together.
     """
-    polls = usable_polls(ohlc, market)
-    candles = responses.explode_candles(responses.parsed_candles(ohlc)).join(polls, "poll_id", "left_semi")
-    pairs = responses.market_pairs(responses.parsed_markets(market)).select(
-        "poll_id",
-        "price_date",
-        F.col("pos").alias("market_pos"),
-        F.col("market_pos").alias("cap_pos"),
-        "volume",
-        "market_cap",
-    )
-    return candles.join(pairs, ["poll_id", "price_date"], "left").select(
-        "poll_id",
-        "coin_id",
-        "fetched_at",
-        "price_date",
-        F.col("pos").alias("candle_pos"),
-        "market_pos",
-        "cap_pos",
-        "open_price",
-        "high_price",
-        "low_price",
-        "close_price",
-        "volume",
-        "market_cap",
+    day = responses.points_by_date(usable_polls(ohlc, market), ["poll_id", "coin_id", "fetched_at"])
+    candle, pair = F.col("candle"), F.col("pair")
+    return (
+        day.select("*", F.explode("candles").alias("candle"))
+        .select("*", F.explode_outer(responses.paired("volumes", "caps")).alias("pair"))
+        .select(
+            "poll_id",
+            "coin_id",
+            "fetched_at",
+            "price_date",
+            candle["pos"].alias("candle_pos"),
+            pair["market_pos"].alias("market_pos"),
+            pair["cap_pos"].alias("cap_pos"),
+            *(F.get(candle["item"], place).alias(name) for place, name in enumerate(responses.CANDLE_PRICES, 1)),
+            pair["volume"].alias("volume"),
+            pair["market_cap"].alias("market_cap"),
+        )
     )
 
 

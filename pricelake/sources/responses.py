@@ -11,7 +11,7 @@ valid JSON, is truncated, or has the wrong shape parses to NULL, which marks
 the response unusable; nothing raises.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,8 @@ from pricelake.functions.dates import utc_date_from_ms
 
 
 RESPONSE = ("poll_id", "coin_id", "fetched_at", "status")
+#: What follows the timestamp in a candle.
+CANDLE_PRICES = ("open_price", "high_price", "low_price", "close_price")
 #: "NaN" and "Infinity" are text, not numbers.
 JSON_OPTIONS = {"allowNonNumericNumbers": "false"}
 
@@ -57,6 +59,50 @@ def response_states(responses: DataFrame) -> DataFrame:
     return responses.select(*RESPONSE, F.col("payload").isNotNull().alias("usable")).dropDuplicates(["poll_id"])
 
 
+def usable_responses(responses: DataFrame) -> DataFrame:
+    """One row per poll whose response is usable, with its `payload`.
+
+    The payload is tested after repeats are removed: a test before that would be
+    pushed below the parser, and each body would be parsed once more for it.
+    """
+    return responses.where("status = 200").dropDuplicates(["poll_id"]).where("payload is not null")
+
+
+def points_by_date(polls: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per poll and UTC date with lists of its `candles`, `volumes` and `caps`.
+
+    Each entry holds `pos`, its place in the response, and `item`, its numbers.  Entries
+    without a timestamp are dropped.
+    """
+    kinds = ("candles", "volumes", "caps")
+    series = F.posexplode(F.array("candles", "market.total_volumes", "market.market_caps")).alias("kind", "series")
+    entries = polls.select(*keys, series).select(*keys, "kind", F.posexplode("series").alias("pos", "item"))
+    entry = F.struct(F.col("pos").cast("int").alias("pos"), "item")
+    return (
+        entries.where(F.get("item", 0).isNotNull())
+        .groupBy(*keys, utc_date_from_ms(F.get("item", 0)).alias("price_date"))
+        .agg(*(F.collect_list(F.when(F.col("kind") == number, entry)).alias(kind) for number, kind in enumerate(kinds)))
+    )
+
+
+def paired(volumes: str, caps: str) -> Column:
+    """Volume points of a day, each with every market-cap point of the same millisecond."""
+
+    def partners(volume: Column) -> Column:
+        same = F.filter(caps, lambda cap: F.get(cap["item"], 0) == F.get(volume["item"], 0))
+        return F.transform(
+            same,
+            lambda cap: F.struct(
+                volume["pos"].alias("market_pos"),
+                cap["pos"].alias("cap_pos"),
+                F.get(volume["item"], 1).alias("volume"),
+                F.get(cap["item"], 1).alias("market_cap"),
+            ),
+        )
+
+    return F.flatten(F.transform(volumes, partners))
+
+
 def explode_candles(parsed: DataFrame) -> DataFrame:
     """One row per candle of a usable payload, dated by its UTC epoch-ms timestamp.
 
@@ -71,10 +117,7 @@ def explode_candles(parsed: DataFrame) -> DataFrame:
         "fetched_at",
         F.col("pos").cast("int").alias("pos"),
         utc_date_from_ms(F.get(item, 0)).alias("price_date"),
-        F.get(item, 1).alias("open_price"),
-        F.get(item, 2).alias("high_price"),
-        F.get(item, 3).alias("low_price"),
-        F.get(item, 4).alias("close_price"),
+        *(F.get(item, place).alias(name) for place, name in enumerate(CANDLE_PRICES, 1)),
     )
 
 
