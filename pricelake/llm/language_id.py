@@ -4,10 +4,13 @@ One model per language is fitted on words of labelled documents.  A word is read
 with blanks around it, so models see its beginning and end and a word's score does
 not depend on its neighbours.  N-grams are held as sorted arrays of 64-bit hashes
 and found by binary search.  A text goes to the language with the lowest
-cross-entropy per character.  For each language a limit is calibrated on the
-training documents; a text above its language's limit is marked as not accepted.
+cross-entropy per character; equal languages go by name.  For each language a limit is
+calibrated on labelled documents that the models have not seen; a text above its
+language's limit is marked as not accepted, and so is every text of a language without
+such documents.
 
-Texts that are null or hold no letter are `und`.  Training reads at most
+Texts that are null or hold no letter are `und`, and so is every text if nothing was
+learned.  Repeated rows count as often as they stand in the table.  Training reads at most
 TRAINING_CHARS characters a language, chosen by a hash of `doc_id` over the whole
 table; every text is scored whole.
 """
@@ -30,8 +33,10 @@ DISCOUNT = 0.75
 TRAINING_CHARS = 2_000_000
 #: Characters of evidence that the reported confidence stands for.
 CONFIDENCE_CHARS = 20
-#: A text is accepted up to this quantile of the training documents' cross-entropy, and a tenth above.
-ACCEPTED_QUANTILE, ACCEPTED_SLACK = 0.999, 1.1
+#: One labelled document in so many is kept out of fitting, to calibrate the limits.
+CALIBRATING = 10
+#: A text is accepted up to this quantile of those documents' cross-entropy.
+ACCEPTED_QUANTILE = 0.999
 
 
 def gram_hashes(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -171,11 +176,14 @@ def identify(text: Column, models: LanguageModels) -> Column:
 
 
 def accepted_limits(docs: DataFrame, models: LanguageModels) -> dict[str, float]:
-    """Per language the highest cross-entropy at which a text counts as that language."""
+    """Per language the highest cross-entropy at which a text counts as that language.
+
+    The models should not have been fitted on `docs`: known words make texts look more likely than new ones.
+    """
     scored = training_sample(docs).select("lang", identify(F.col("text"), models).alias("found"))
     right = scored.filter("found.lang = lang").groupBy("lang")
     limits = right.agg(F.percentile_approx("found.entropy", ACCEPTED_QUANTILE).alias("limit")).collect()
-    return {row.lang: row.limit * ACCEPTED_SLACK for row in limits}
+    return {row.lang: row.limit for row in limits}
 
 
 def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
@@ -186,8 +194,9 @@ def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = texts.documents(spark, root, "doc_id", "text", "lang")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     training = docs.filter(~held_out)
-    models = fit(training)
-    limits = [F.lit(x) for pair in accepted_limits(training, models).items() for x in pair]
+    calibrating = F.pmod(F.xxhash64(F.lit("limits"), "doc_id"), F.lit(CALIBRATING)) == 0
+    models = fit(training.filter(~calibrating))
+    limits = [F.lit(x) for pair in accepted_limits(training.filter(calibrating), models).items() for x in pair]
     found = docs.select("doc_id", held_out.alias("held_out"), identify(F.col("text"), models).alias("found"))
     limit = F.create_map(*limits)[F.col("found.lang")] if limits else F.lit(None).cast("double")
     return found.select(
