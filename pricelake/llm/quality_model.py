@@ -7,7 +7,8 @@ train a linear scorer on hashed features of the text alone, which then
 scores every document.
 
 Fitting reads at most SAMPLE documents, chosen by a hash of `doc_id` over the whole
-table.  Null and empty texts have no features; they are marked as junk and not kept.
+table.  Null and empty texts have no features, and like texts of white space alone they
+are marked as junk and not kept.  Repeated rows get equal scores, each in its own row.
 """
 
 from __future__ import annotations
@@ -28,10 +29,29 @@ SAMPLE = 20_000
 SLOTS = 1 << 18
 ROUNDS, EPOCHS = 50, 4
 TASKS = ("junk", "abuse")
-
-#: Words that insult people, and words of contempt; they overlap on purpose.
-INSULTS = frozenset("idiot idiots moron morons loser losers clown scum stupid dumb imbecile".split())
-CONTEMPT = frozenset("trash garbage scum pathetic worthless disgusting stupid filthy vermin loser".split())
+#: How much a document counts in training if no labeller voted on it and nobody reviewed it.
+#: Silence is weak evidence: labellers that know few languages are silent on the others.
+SILENT = 0.05
+
+#: Words that insult people, in English, German, French and Spanish.
+INSULTS = frozenset(
+    """idiot idiots moron morons loser losers clown scum stupid dumb imbecile
+    idioten trottel dummkopf versager abschaum dumm
+    idiote imbécile crétin abruti débile stupide
+    idiota imbécil estúpido estúpida tonto perdedor escoria""".split()
+)
+#: Words of contempt in the same languages; some are insults, too.
+CONTEMPT = frozenset(
+    """trash garbage scum pathetic worthless disgusting stupid filthy vermin loser
+    erbärmlich widerlich wertlos abschaum ungeziefer
+    ordure minable pathétique répugnant vermine
+    basura patético asqueroso inútil escoria""".split()
+)
+#: Ways to silence or drive away whoever is addressed.
+COMMANDS = re.compile(
+    r"\b(shut up|get lost|go to hell|halt die klappe|halt den mund|verpiss dich"
+    r"|ferme-la|ta gueule|va au diable|cállate|lárgate|vete al diablo)\b"
+)
 
 
 def _vote(value: float, fine_to: float, bad_from: float) -> int:
@@ -43,7 +63,9 @@ def votes(text: str) -> dict[str, tuple[int, ...]]:
     words = text.encode().split()
     n = max(1, len(words))
     letters = sum(map(str.isalpha, text)) or 1
-    plain = re.findall(r"[a-z]+", text.lower())
+    lower = text.lower()
+    plain = re.findall(r"[^\W\d_]+", lower)
+    sentences = len(re.findall(r"[.!?]+", text)) or 1
     return {
         "junk": (
             _vote(repeated_words(words) / n, 0.05, 0.3),
@@ -53,6 +75,8 @@ def votes(text: str) -> dict[str, tuple[int, ...]]:
         "abuse": (
             _vote(sum(word in INSULTS for word in plain), -1, 1),
             _vote(sum(word in CONTEMPT for word in plain), -1, 1),
+            _vote(len(COMMANDS.findall(lower)), -1, 1),
+            _vote(text.count("!") / sentences, -1, 0.5),
         ),
     }
 
@@ -104,8 +128,12 @@ class Scorer:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, rows: list[np.ndarray], bad: np.ndarray) -> Scorer:
-        """Logistic regression by stochastic gradient steps that adapt to each weight."""
+    def fit(cls, rows: list[np.ndarray], bad: np.ndarray, trust: np.ndarray) -> Scorer:
+        """Logistic regression by stochastic gradient steps that adapt to each weight.
+
+        `bad` and `trust` have a row for each document and a column for each task: the
+        probability to learn, and how much it counts.
+        """
         weights = np.zeros((bad.shape[1], SLOTS + 1))
         slope = np.full_like(weights, 1e-2)
         order = np.random.default_rng(7)
@@ -114,6 +142,7 @@ class Scorer:
                 at = rows[i]
                 for task in range(len(weights)):
                     step = 1 / (1 + np.exp(-np.clip(weights[task, at].sum(), -30, 30))) - bad[i, task]
+                    step *= trust[i, task]
                     slope[task, at] += step * step
                     weights[task, at] -= 0.1 * step / np.sqrt(slope[task, at])
         return cls(weights)
@@ -140,12 +169,13 @@ def fit(docs: DataFrame, labels: DataFrame | None = None) -> Scorer:
     if not rows.num_rows:
         return Scorer(np.zeros((len(TASKS), SLOTS + 1)))
     found = rows.column("p").combine_chunks()
-    bad = []
+    bad, trust = [], []
     for task in TASKS:
-        ballots = np.array(found.field(task).to_pylist(), int)
-        bad.append(likelihoods(ballots, rows.column(task).to_numpy()))
+        ballots, known = np.array(found.field(task).to_pylist(), int), rows.column(task).to_numpy()
+        bad.append(likelihoods(ballots, known))
+        trust.append(np.where(ballots.any(axis=1) | (known != 0), 1.0, SILENT))
     used = [np.array([*at, SLOTS]) for at in found.field("slots").to_pylist()]
-    return Scorer.fit(used, np.stack(bad, axis=1))
+    return Scorer.fit(used, np.stack(bad, axis=1), np.stack(trust, axis=1))
 
 
 def _prepare(text: Column) -> Column:
@@ -183,7 +213,7 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = texts.documents(spark, root, "doc_id", "text")
     scorer = fit(docs, spark.read.parquet(f"{root.rstrip('/')}/labels.parquet"))
     scored = docs.select("doc_id", "text", score(F.col("text"), scorer).alias("found"))
-    empty = F.coalesce(F.trim("text") == "", F.lit(True))
+    empty = ~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     junk = F.when(empty, 1.0).otherwise(F.col("found.junk"))
     return scored.select(
         "doc_id",
