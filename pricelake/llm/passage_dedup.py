@@ -270,8 +270,10 @@ def dedup_passages(docs: DataFrame) -> DataFrame:
     Rows without `doc_id` have no place in the order of texts and stay whole.
     """
     docs = docs.select("doc_id", "text")
-    spans = repeated_spans(docs.filter("doc_id is not null")).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    joined = docs.join(spans, "doc_id", "left")
+    # The search cuts segments out of these same rows, so Spark shuffles the texts once for both joins.
+    placed = docs.filter("doc_id is not null")
+    spans = repeated_spans(placed).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    joined = placed.join(spans, "doc_id", "left").unionByName(docs.filter("doc_id is null"), allowMissingColumns=True)
     return joined.select("doc_id", remove_spans(F.col("text"), F.col("spans")).alias("passages"))
 
 

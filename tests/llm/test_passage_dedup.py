@@ -50,3 +50,17 @@ def test_rows_without_an_id_stay_whole(spark):
     text = "one passage that is long enough to count as a repeated one, were it not for the missing ids of its rows"
     rows = dedup_passages(spark.createDataFrame([(None, text), (None, text), (1, text)], "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.passages.n_removed) for r in rows) == [(0, 0), (0, 0), (1, 0)]
+
+
+def test_texts_are_shuffled_once(spark, tmp_path, capsys):
+    text = "one passage that is long enough to count as a repeated one, since it has more than a hundred characters"
+    spark.createDataFrame([(i, f"{i} {text}") for i in range(20)], "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = dedup_passages(spark.read.parquet(f"{tmp_path}/docs"))
+        assert sum(r.passages.n_removed > 0 for r in rows.collect()) == 19
+        rows.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "ReusedExchange [doc_id" in capsys.readouterr().out
