@@ -34,7 +34,8 @@ GRAMS = WIDTH - GRAM + 1
 #: Bits of the map of repeated hashes: four megabytes.  It only spares work.
 MAP_BITS = 1 << 25
 #: Bytes of segments that are searched together; more only if one hash has more.
-BLOCK = 8_000_000
+#: The arrays of a small block stay in the processor's cache, which the many passes over them need.
+BLOCK = 250_000
 #: A byte that no UTF-8 text holds.
 GAP = b"\xff"
 
@@ -199,8 +200,8 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _arrow(covered(rows, table.column("data").to_pylist()))
 
     for whole in batches:
-        for at in range(0, whole.num_rows, 5000):
-            batch = whole.slice(at, 5000)
+        for at in range(0, whole.num_rows, 1000):
+            batch = whole.slice(at, 1000)
             grams = batch.column("gram").to_numpy()
             if size >= BLOCK and (changes := np.flatnonzero(grams != held[-1].column("gram")[-1].as_py())).size:
                 yield done([*held, batch.slice(0, changes[0])])
