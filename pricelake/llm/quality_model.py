@@ -168,23 +168,28 @@ def fit(docs: DataFrame, labels: DataFrame | None = None) -> Scorer:
     rows = sample.select(prepared.alias("p"), *(x.alias(name) for x, name in zip(reviewed, TASKS))).toArrow()
     if not rows.num_rows:
         return Scorer(np.zeros((len(TASKS), SLOTS + 1)))
-    found = rows.column("p").combine_chunks()
+    found = rows.flatten()
     bad, trust = [], []
     for task in TASKS:
-        ballots, known = np.array(found.field(task).to_pylist(), int), rows.column(task).to_numpy()
+        ballots, known = np.array(found.column(f"p.{task}").to_pylist(), int), rows.column(task).to_numpy()
         bad.append(likelihoods(ballots, known))
         trust.append(np.where(ballots.any(axis=1) | (known != 0), 1.0, SILENT))
-    used = [np.array([*at, SLOTS]) for at in found.field("slots").to_pylist()]
-    return Scorer.fit(used, np.stack(bad, axis=1), np.stack(trust, axis=1))
+    return Scorer.fit(_lists(found.column("p.slots")), np.stack(bad, axis=1), np.stack(trust, axis=1))
+
+
+def _lists(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """The lists of a column of integers, as views of its memory: a sample holds millions of numbers."""
+    parts = ((part.values.to_numpy(), part.offsets.to_numpy()) for part in column.chunks)
+    return [values[start:end] for values, ends in parts for start, end in zip(ends, ends[1:])]
 
 
 def _prepare(text: Column) -> Column:
-    """Votes and feature slots of a text."""
+    """Votes of a text, and the weights that it uses: those of its features and the constant."""
 
     @F.arrow_udf("slots array<int>, junk array<int>, abuse array<int>")
     def prepared(column: pa.Array) -> pa.Array:
         rows = [(votes(text), features(text)) for some in texts.sliced(column) for text in some]
-        used = [sorted({slot for feature in found for slot in slots(feature)}) for _, found in rows]
+        used = [sorted({SLOTS, *(slot for feature in found for slot in slots(feature))}) for _, found in rows]
         parts = [used, *([list(cast[task]) for cast, _ in rows] for task in TASKS)]
         return pa.StructArray.from_arrays([pa.array(x, pa.list_(pa.int32())) for x in parts], ["slots", *TASKS])
 

@@ -1,6 +1,7 @@
 """Language models against plain counting, and learned scorers on documents that they have not seen."""
 
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -75,6 +76,17 @@ def test_abuse_in_documents_without_labels(spark, sf001):
     assert sum(r.f.abuse >= 0.5 and not r.toxic for r in rows) <= 0.02 * len(rows)
 
 
+def test_fitting_holds_a_sample_in_little_memory(spark):
+    words = F.expr("concat_ws(' ', transform(sequence(1, 8000), i -> concat('w', id * 8000 + i)))")
+    docs = spark.range(60).select(F.col("id").alias("doc_id"), words.alias("text"))
+    tracemalloc.start()
+    try:
+        quality_model.fit(docs)
+        assert tracemalloc.get_traced_memory()[1] < 16_000_000
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("texts", [[], [None, "", " \n", "same words", "same words", "word " * 200_000]])
 def test_quality_of_odd_tables(spark, tmp_path, texts):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
