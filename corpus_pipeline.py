@@ -45,15 +45,14 @@ def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def tokenised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to exactly its text."""
     ranks_path = texts.vocabulary_file()
-    coded = docs.select("doc_id", "lang", "source", "text", byte_bpe.encode(F.col("text"), ranks_path).alias("token_ids"))
-    back = byte_bpe.decode(F.col("token_ids"), ranks_path)
+    coded = docs.select("doc_id", "lang", "source", "text", byte_bpe.encode_and_decode(F.col("text"), ranks_path).alias("coded"))
     return coded.select(
         "doc_id",
         "lang",
         "source",
-        "token_ids",
-        F.size("token_ids").alias("n_tokens"),
-        (back == F.col("text").cast("binary")).alias("decodes"),
+        F.col("coded.ids").alias("token_ids"),
+        F.size("coded.ids").alias("n_tokens"),
+        (F.col("coded.decoded") == F.col("text").cast("binary")).alias("decodes"),
     )
 
 

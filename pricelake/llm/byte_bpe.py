@@ -91,6 +91,20 @@ class Encoder(dict):
     def ids(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, self.split(text)))
 
+    def lists(self, column: pa.Array) -> pa.ListArray:
+        """The ids of each text of an Arrow column."""
+        packed = [self.ids(text) for some in texts.sliced(column) for text in some]
+        ends = np.cumsum([0, *(len(ids) // 4 for ids in packed)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+
+
+def _joined(tokens: list[bytes], ids: pa.ListArray) -> pa.Array:
+    """The bytes of each list of ids."""
+    flat = ids.flatten().to_numpy(zero_copy_only=False)
+    ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    starts = np.r_[0, ends[:-1]] if len(ends) else ends
+    return pa.array([b"".join(map(tokens.__getitem__, flat[a:b].tolist())) for a, b in zip(starts, ends)], pa.binary())
+
 
 def encode(text: Column, ranks_path: str) -> Column:
     """Token ids of a text column, as array<int>."""
@@ -98,10 +112,7 @@ def encode(text: Column, ranks_path: str) -> Column:
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(read_ranks(ranks_path))
-        for column in batches:
-            packed = [encoder.ids(text) for some in texts.sliced(column) for text in some]
-            ends = np.cumsum([0, *(len(ids) // 4 for ids in packed)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+        yield from map(encoder.lists, batches)
 
     return token_ids(text)
 
@@ -111,25 +122,39 @@ def decode(ids: Column, ranks_path: str) -> Column:
 
     @F.arrow_udf("binary")
     def token_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = read_ranks(ranks_path).__getitem__
+        tokens = read_ranks(ranks_path)
         for column in batches:
-            flat = column.flatten().to_numpy(zero_copy_only=False)
-            ends = np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-            starts = np.r_[0, ends[:-1]] if len(ends) else ends
-            yield pa.array([b"".join(map(token, flat[a:b].tolist())) for a, b in zip(starts, ends)], pa.binary())
+            yield _joined(tokens, column)
 
     return token_bytes(ids)
 
 
+def encode_and_decode(text: Column, ranks_path: str) -> Column:
+    """Struct of a text's `ids`, as `encode` gives them, and of `decoded`, the bytes that `decode` makes of them.
+
+    Each task needs one Python worker for both; `decode` after `encode` takes two at a time.
+    """
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokens = read_ranks(ranks_path)
+        encoder = Encoder(tokens)
+        for column in batches:
+            ids = encoder.lists(column)
+            yield pa.StructArray.from_arrays([ids, _joined(tokens, ids)], ["ids", "decoded"])
+
+    return both(text)
+
+
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Encode and decode every document; per document the number of tokens and
     SHA-256 digests of its ids (decimal, joined by spaces) and of the decoded bytes."""
     ranks_path = texts.vocabulary_file()
     docs = texts.documents(spark, root, "doc_id", "text")
-    coded = docs.select("doc_id", encode(F.col("text"), ranks_path).alias("ids"))
+    coded = docs.select("doc_id", encode_and_decode(F.col("text"), ranks_path).alias("coded"))
     return coded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), ranks_path), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("coded.ids", " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )

@@ -44,6 +44,12 @@ def test_one_of_each_group(spark, docs):
     assert left(pipeline.one_of_each_group(spark, table, "")).keys() == {0, 1, 4}
 
 
+def test_tokenised_texts_go_to_one_python_worker(spark, docs):
+    coded = pipeline.tokenised(spark, docs(prose(0), None, ""), "")
+    assert coded._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [(r.n_tokens > 0, r.decodes) for r in coded.orderBy("doc_id").collect()] == [(True, True), (False, None), (False, True)]
+
+
 def test_whole_run(spark, docs, tmp_path):
     item = prose(500, 20)
     table = docs(prose(0), f"{prose(100)} {item} {prose(150)}", "few", None, prose(0) + " end", prose(300) + " 東京 🙂")
